@@ -1,0 +1,65 @@
+"""Acquisition cost and lifetime value, from the raw tables and a churn-score table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from subsight.operators import acquisition as acq
+from subsight.plans.bases import write_table
+from subsight.session import run_key, shared_dir
+from subsight.sources import tables
+
+
+def ad_spend_long(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wide spend sheet as (month, channel, spend)."""
+    return acq.spend_long(tables.ad_spend(spark, base_dir))
+
+
+def monthly_sample_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sign-up month: service population, sample size and coverage."""
+    return acq.sample_coverage(tables.subscribers(spark, base_dir),
+                               tables.service_records(spark, base_dir))
+
+
+def coverage_adjusted_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Spend per month and channel scaled by the month's sample coverage."""
+    return acq.adjusted_spend(ad_spend_long(spark, base_dir),
+                              monthly_sample_coverage(spark, base_dir))
+
+
+def paid_channel_acquisitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers from a paid channel who count toward acquisition cost."""
+    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
+    return acq.paid_acquisitions(tables.subscribers(spark, base_dir), channels)
+
+
+def cac_by_month_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Acquisition cost per sign-up month and paid channel."""
+    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
+    return acq.cac_cells(paid_channel_acquisitions(spark, base_dir),
+                         coverage_adjusted_spend(spark, base_dir), len(channels))
+
+
+def subscriber_cac(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every subscriber's acquisition cost and where it came from."""
+    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
+    return acq.subscriber_cac(tables.subscribers(spark, base_dir),
+                              cac_by_month_channel(spark, base_dir), len(channels))
+
+
+def cac_clv(spark: SparkSession, base_dir: str, scores: DataFrame,
+            out_dir: str | None = None) -> DataFrame:
+    """Write the CAC table and the CLV table for ``scores``; return the CLV table.
+
+    ``scores`` holds (subid, churn_probability), for example the output of the
+    churn scoring job.
+    """
+    root = out_dir or shared_dir(spark, "cac_clv", run_key(base_dir))
+    cells = cac_by_month_channel(spark, base_dir)
+    write_table(cells, f"{root}/cac")
+    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
+    cells = spark.read.parquet(f"{root}/cac")
+    per_sub = acq.subscriber_cac(tables.subscribers(spark, base_dir), cells, len(channels))
+    clv = acq.customer_lifetime_value(scores, tables.subscribers(spark, base_dir), per_sub)
+    write_table(clv, f"{root}/clv")
+    return spark.read.parquet(f"{root}/clv")
