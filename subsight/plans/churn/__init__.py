@@ -1,0 +1,242 @@
+"""Churn labels, splits, feature matrices and classifiers on the modelling base.
+
+The modelling base is written once to the shared folder and read back, so
+the several small jobs of feature preparation and the model fits read a
+materialised table instead of recomputing the joins.
+"""
+
+from __future__ import annotations
+
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from subsight.functions.columns import churn_label, uniform_draw
+from subsight.models import classifiers as clf
+from subsight.models import logistic as lr
+from subsight.operators import features as fx
+from subsight.operators.offers import classifier_metrics
+from subsight.plans.bases import load_modelling_base, modelling_base_table, write_table
+from subsight.session import run_key, shared_dir
+
+LOGISTIC_C = (0.01, 0.1, 1.0, 10.0, 100.0)
+TREE_DEPTHS = (3, 4, 5, 6, 7)
+TEST_SHARE = 0.3
+FOLDS = 5
+
+
+def churn_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn label per modelling-base subscriber with the three inputs as read."""
+    return fx.churn_labels(load_modelling_base(spark, base_dir))
+
+
+def train_test_assignment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reproducible train/test split and cross-validation fold per subscriber."""
+    return fx.split_assignment(load_modelling_base(spark, base_dir), TEST_SHARE, FOLDS)
+
+
+def sparse_column_screen(spark: SparkSession, base_dir: str, limit: float = fx.SPARSE_LIMIT) -> DataFrame:
+    """Null count of every modelling-base column and whether it is too sparse to use."""
+    return fx.sparse_screen(modelling_base_table(spark, base_dir), limit)
+
+
+def category_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hot indicators of the category columns, one row per subscriber and level."""
+    base = modelling_base_table(spark, base_dir)
+    return fx.indicators_long(base, fx.category_levels(base, fx.SEGMENT_CATEGORIES))
+
+
+def segmentation_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unscaled segmentation features per subscriber, long form."""
+    kept, spec = fx.segmentation_features(modelling_base_table(spark, base_dir))
+    return spec.long(kept)
+
+
+def churn_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unscaled churn-model features per subscriber, long form."""
+    kept, spec = fx.churn_features(modelling_base_table(spark, base_dir))
+    return spec.long(kept)
+
+
+def churn_rows(spark: SparkSession, base_dir: str) -> tuple:
+    """(persisted frame of subid, label, split, fold, features array; FeatureSpec)."""
+    base = modelling_base_table(spark, base_dir)
+    u = uniform_draw("split", "subid")
+    with_meta = base.withColumns({
+        "label": churn_label(),
+        "split": F.when(u < F.lit(TEST_SHARE), F.lit("test")).otherwise(F.lit("train")),
+        "fold": F.floor(F.lit(FOLDS) * uniform_draw("fold", "subid")).cast("int"),
+    })
+    kept, spec = fx.churn_features(with_meta)
+    rows = clf.persisted(spec.array(kept, keep=("subid", "label", "split", "fold")))
+    return rows, spec
+
+
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """The same rows with ``features`` as an ML vector, as MLlib estimators expect."""
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _splits(rows):
+    return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
+
+
+def churn_scoring_job(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT_DEPTH,
+                      out_dir: str | None = None) -> DataFrame:
+    """Fit the churn tree on the training split; write and return held-out scores."""
+    rows, _ = churn_rows(spark, base_dir)
+    train, test = _splits(as_vectors(rows))
+    model = clf.tree_estimator(depth=depth).fit(train)
+    scores = clf.positive_probability(model, test)
+    path = out_dir or shared_dir(spark, "churn_scores", run_key(base_dir))
+    write_table(scores, path)
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
+def _logistic_scores(rows, weights):
+    test = rows.where(F.col("split") == "test")
+    return test.select("subid", "label", lr.probability(weights).alias("churn_probability"))
+
+
+def churn_logistic_scores(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
+    """Held-out churn probabilities from the exact L2 logistic optimum on the training split."""
+    rows, spec = churn_rows(spark, base_dir)
+    weights = lr.fit_many(rows, [lr.Task(c, "train")], len(spec.names))[0]
+    path = shared_dir(spark, "churn_logistic_scores", run_key(base_dir))
+    write_table(_logistic_scores(rows, weights), path)
+    rows.unpersist()
+    return spark.read.parquet(path)
+
+
+def logistic_coefficients(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
+    """Every weight of the chosen logistic model, named, plus the intercept."""
+    rows, spec = churn_rows(spark, base_dir)
+    weights = lr.fit_many(rows, [lr.Task(c, "train")], len(spec.names))[0]
+    out = list(zip(spec.names, [float(v) for v in weights[:-1]]))
+    out.append(("intercept", float(weights[-1])))
+    rows.unpersist()
+    return spark.createDataFrame(out, "feature string, coefficient double")
+
+
+METRIC_SCHEMA = ("auc double, tn bigint, fp bigint, fn bigint, tp bigint, recall double, "
+                 "precision double, cv_train double, cv_test double")
+
+
+def logistic_regularisation_sweep(spark: SparkSession, base_dir: str, cs=LOGISTIC_C) -> DataFrame:
+    """Hold-out metrics and cross-validated accuracy for each regularisation strength.
+
+    All fits (per C: the training split, and five folds within each of the
+    training and test rows) are solved together, sharing every data pass.
+    """
+    rows, spec = churn_rows(spark, base_dir)
+    tasks = []
+    for c in cs:
+        tasks.append(lr.Task(float(c), "train"))
+        for part in ("train", "test"):
+            tasks += [lr.Task(float(c), part, k) for k in range(FOLDS)]
+    weights = lr.fit_many(rows, tasks, len(spec.names))
+    acc = lr.held_out_accuracy(rows, tasks, weights)
+    out = []
+    for c in cs:
+        idx = {(t.split, t.left_out_fold): i for i, t in enumerate(tasks) if t.c == float(c)}
+        m = classifier_metrics(_logistic_scores(rows, weights[idx[("train", None)]])).first()
+        cv = {}
+        for part in ("train", "test"):
+            vals = [acc[idx[(part, k)]] for k in range(FOLDS) if acc[idx[(part, k)]] is not None]
+            cv[part] = sum(vals) / len(vals) if vals else None
+        out.append((float(c), *m, cv["train"], cv["test"]))
+    rows.unpersist()
+    return spark.createDataFrame(out, "c double, " + METRIC_SCHEMA)
+
+
+def _evaluate(rows, make_model):
+    """Hold-out metrics plus cross-validated accuracy on train and on test rows."""
+    train, test = _splits(rows)
+    model = make_model(train)
+    metrics = classifier_metrics(clf.positive_probability(model, test)).first()
+    cv_train = clf.fold_accuracy(train, make_model, FOLDS)
+    cv_test = clf.fold_accuracy(test, make_model, FOLDS)
+    return metrics, cv_train, cv_test
+
+
+def tree_depth_sweep(spark: SparkSession, base_dir: str, depths=TREE_DEPTHS, seed: int = 0) -> DataFrame:
+    """Hold-out metrics and cross-validated accuracy for each tree depth."""
+    rows, _ = churn_rows(spark, base_dir)
+    vectors = as_vectors(rows)
+
+    def one(d):
+        m, cv_tr, cv_te = _evaluate(vectors,
+                                    lambda rows: clf.tree_estimator(depth=d, seed=seed).fit(rows))
+        return (int(d), *m, cv_tr, cv_te)
+
+    with ThreadPoolExecutor(max_workers=len(depths)) as pool:
+        out = list(pool.map(one, depths))
+    rows.unpersist()
+    return spark.createDataFrame(out, "depth int, " + METRIC_SCHEMA)
+
+
+def tree_feature_importances(spark: SparkSession, base_dir: str, top: int = 20,
+                             depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
+    """The ``top`` most important features of the chosen churn tree."""
+    rows, spec = churn_rows(spark, base_dir)
+    train, _ = _splits(as_vectors(rows))
+    model = clf.tree_estimator(depth=depth).fit(train)
+    pairs = sorted(zip(spec.names, [float(v) for v in model.featureImportances.toArray()]),
+                   key=lambda p: (-p[1], p[0]))[:top]
+    rows.unpersist()
+    ranked = [(i + 1, n, v) for i, (n, v) in enumerate(pairs)]
+    return spark.createDataFrame(ranked, "rank int, feature string, importance double")
+
+
+def tree_leaf_rules(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
+    """One row per leaf of the chosen tree: rule, training rows and churn share."""
+    rows, spec = churn_rows(spark, base_dir)
+    train, _ = _splits(as_vectors(rows))
+    model = clf.tree_estimator(depth=depth).setLeafCol("leaf").fit(train)
+    rules = spark.createDataFrame(clf.tree_leaves(model.trees[0], spec.names),
+                                  "leaf int, rule string")
+    counted = (model.transform(train)
+               .select(vector_to_array("leaf")[0].cast("int").alias("leaf"), "label")
+               .groupBy("leaf").agg(F.count(F.lit(1)).alias("training_rows"),
+                                    F.avg("label").alias("churn_share")))
+    out = rules.join(counted, "leaf", "left").select(
+        "leaf", "rule", F.coalesce("training_rows", F.lit(0)).alias("training_rows"), "churn_share")
+    out = spark.createDataFrame(out.collect(), out.schema)
+    rows.unpersist()
+    return out
+
+
+def churn_cross_validation(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
+    """Five-fold accuracy of the chosen tree, within the training rows and within the test rows."""
+    rows, _ = churn_rows(spark, base_dir)
+    train, test = _splits(as_vectors(rows))
+
+    def make(part):
+        return clf.tree_estimator(depth=depth).fit(part)
+
+    out = [("train", clf.fold_accuracy(train, make, FOLDS)), ("test", clf.fold_accuracy(test, make, FOLDS))]
+    rows.unpersist()
+    return spark.createDataFrame(out, "dataset string, mean_accuracy double")
+
+
+def rep_churn_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn per customer-service representative (null as its own group)."""
+    labelled = fx.churn_labels(load_modelling_base(spark, base_dir).select(
+        "subid", "customer_service_rep_id", "trial_completed_TF", "refund_after_trial_TF",
+        "revenue_cat"))
+    base = load_modelling_base(spark, base_dir).select("subid", "customer_service_rep_id")
+    agg = labelled.join(base, "subid").groupBy("customer_service_rep_id").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("label") == 1).alias("churners"))
+    return agg.withColumn("churn_rate", F.col("churners") / F.col("subscribers"))
+
+
+def trial_usage_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn rate by number of days with engagement in the trial period (period 0)."""
+    base = load_modelling_base(spark, base_dir)
+    labelled = base.select("p0_active_days", churn_label().alias("label"))
+    agg = labelled.groupBy("p0_active_days").agg(
+        F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("label") == 1).alias("churners"))
+    return agg.withColumn("churn_rate", F.col("churners") / F.col("subscribers"))

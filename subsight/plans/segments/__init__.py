@@ -1,0 +1,97 @@
+"""Behavioural segmentation: k-means on the unscaled usage features of the modelling base."""
+
+from __future__ import annotations
+
+from pyspark.ml.clustering import KMeansModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from subsight.models import clustering as km
+from subsight.models.classifiers import persisted
+from subsight.operators import features as fx
+from subsight.operators import segments as seg
+from subsight.plans.bases import modelling_base_table, write_table
+from subsight.session import run_key, shared_dir
+
+SEGMENTS = 3
+
+
+def segmentation_vectors(spark: SparkSession, base: DataFrame) -> tuple:
+    """(prepared frame, FeatureSpec, persisted vectors with subid and appopen_count)."""
+    kept, spec = fx.segmentation_features(base)
+    vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))
+    return kept, spec, vectors
+
+
+def segmentation_job(spark: SparkSession, base_dir: str, k: int = SEGMENTS, starts: int = km.STARTS,
+                     out_dir: str | None = None) -> DataFrame:
+    """Fit k-means (best of ``starts``), write segments and centroids, return segments."""
+    root = out_dir or shared_dir(spark, "segmentation", run_key(base_dir))
+    base = modelling_base_table(spark, base_dir)
+    kept, spec, vectors = segmentation_vectors(spark, base)
+    model, _ = km.best_of_starts(vectors, k, starts)
+    assigned = model.transform(vectors).select("subid", F.col("cluster").cast("int"), "appopen_count")
+    named = km.name_segments(assigned).select("subid", "cluster", "segment")
+    write_table(named, f"{root}/segments")
+    segments = spark.read.parquet(f"{root}/segments")
+    write_table(seg.centroids(kept, spec, segments), f"{root}/centroids")
+    model.write().overwrite().save(f"{root}/model")
+    vectors.unpersist()
+    return segments
+
+
+def kmeans_elbow_costs(spark: SparkSession, base_dir: str, ks=range(1, 21),
+                       starts: int = km.STARTS) -> DataFrame:
+    """Within-cluster sum of squares for each k, to choose the number of segments."""
+    base = modelling_base_table(spark, base_dir)
+    _, _, vectors = segmentation_vectors(spark, base)
+    costs = km.elbow(vectors, ks, starts)
+    vectors.unpersist()
+    return spark.createDataFrame([(int(k), float(c)) for k, c in costs], "k int, wcss double")
+
+
+def segment_centroids(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
+    """Mean of every segmentation feature in every cluster of ``clusters`` (subid, cluster)."""
+    kept, spec = fx.segmentation_features(modelling_base_table(spark, base_dir))
+    return seg.centroids(kept, spec, clusters)
+
+
+def segment_distinguishing_features(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
+    """Features whose cluster means change enough from cluster to cluster."""
+    return seg.distinguishing_features(segment_centroids(spark, base_dir, clusters))
+
+
+def segment_summary(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
+    """Size, churn rate and typical usage of each cluster in ``clusters``."""
+    return seg.segment_summary(modelling_base_table(spark, base_dir), clusters)
+
+
+def segment_assignment_new(spark: SparkSession, base_dir: str, k: int = SEGMENTS,
+                           starts: int = km.STARTS) -> DataFrame:
+    """Assign the latest sign-up month's subscribers to segments fitted on earlier ones.
+
+    Everything learned from data (sparse columns, category levels, centroids,
+    segment names) comes from the earlier subscribers only; the newcomers are
+    scored with the saved model and feature layout, without refitting.
+    """
+    base = modelling_base_table(spark, base_dir)
+    month = F.date_trunc("month", F.col("account_creation_date"))
+    latest = base.agg(F.max(month)).scalar()
+    earlier = base.where(month < latest)
+    newcomers = base.where(month >= latest)
+    kept, spec = fx.segmentation_features(earlier)
+    vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))
+    model, _ = km.best_of_starts(vectors, k, starts)
+    root = shared_dir(spark, "segment_model", run_key(base_dir))
+    model.write().overwrite().save(f"{root}/model")
+    saved = KMeansModel.load(f"{root}/model")
+    fitted = saved.transform(vectors).select("subid", F.col("cluster").cast("int"), "appopen_count")
+    names = km.name_segments(fitted).select("cluster", "segment").distinct()
+    # Newcomers get the earlier subscribers' column layout: a column dropped
+    # there is absent here too, and unseen category levels encode as zeros.
+    new_prepared = newcomers.select(*[c for c in kept.columns])
+    new_vectors = spec.vector(new_prepared, keep=("subid",))
+    assigned = saved.transform(new_vectors).select("subid", F.col("cluster").cast("int"))
+    out = assigned.join(F.broadcast(names), "cluster", "left").select("subid", "cluster", "segment")
+    vectors.unpersist()
+    return out
