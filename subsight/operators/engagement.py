@@ -61,25 +61,34 @@ def _scope_columns(prefix: str, n, active, sums: dict, with_duration: bool) -> l
     return cols
 
 
-def profile_long(engagement: DataFrame, periods=DEFAULT_PERIODS,
-                 sum_active_flag: bool = False) -> DataFrame:
-    """One row per (subid, period): period 'all' and 'p0'...'p3'.
+def profile_partials(engagement: DataFrame, periods=DEFAULT_PERIODS,
+                     sum_active_flag: bool = False) -> DataFrame:
+    """Mergeable per-(subid, period) partials: row count, active days, sums, date range.
 
-    Every row counts, repeats included; missing measures and payment periods
-    count as 0. A subscriber gets no row for a period without rows, and
-    periods outside ``periods`` only feed 'all'. ``active_days`` equals the
-    row count, as in the original analysis (its active flag was counted, not
-    summed); ``sum_active_flag=True`` counts only days with app opens instead.
-    start_month and end_month are set on 'all' rows only.
+    Partials of two sets of rows combine by summing counts and sums and taking
+    the extreme dates, which is what incremental upserts rely on.
     """
     e = filled(engagement)
     period_tag = F.when(F.col("payment_period").isin(list(periods)),
                         F.concat(F.lit("p"), F.col("payment_period").cast("string")))
     scoped = (e.select("*", F.explode(F.array(F.lit("all"), period_tag)).alias("period"))
               .where(F.col("period").isNotNull()))
-    agg = scoped.groupBy("subid", "period").agg(
+    return scoped.groupBy("subid", "period").agg(
         *_scope_aggs(sum_active_flag=sum_active_flag),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+
+
+def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Combine two partial tables key by key."""
+    both = a.unionByName(b)
+    return both.groupBy("subid", "period").agg(
+        F.sum("n").alias("n"), F.sum("active").alias("active"),
+        *[F.sum(f"s_{m}").alias(f"s_{m}") for m in MEASURES],
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
+
+
+def profile_from_partials(agg: DataFrame) -> DataFrame:
+    """The profile columns (see ``profile_long``) from partials."""
     is_all = F.col("period") == F.lit("all")
     sums = {m: F.col(f"s_{m}") for m in MEASURES}
     return agg.select(
@@ -89,6 +98,20 @@ def profile_long(engagement: DataFrame, periods=DEFAULT_PERIODS,
         F.when(is_all, month_name("last_date")).alias("end_month"))
 
 
+def profile_long(engagement: DataFrame, periods=DEFAULT_PERIODS,
+                 sum_active_flag: bool = False) -> DataFrame:
+    """One row per (subid, period): period 'all' and 'p0'...'p3'.
+
+    Every row counts, repeats included; missing measures and payment periods
+    count as 0. A subscriber gets no row for a period without rows, and
+    periods outside ``periods`` only feed 'all'. ``active_days`` equals the
+    row count, as in the original analysis (its active flag was counted, not
+    summed); ``sum_active_flag=True`` counts only days with app opens instead.
+    start_month and end_month are set on 'all' rows only.
+    """
+    return profile_from_partials(profile_partials(engagement, periods, sum_active_flag))
+
+
 def profile_wide(engagement: DataFrame, periods=DEFAULT_PERIODS,
                  sum_active_flag: bool = False) -> DataFrame:
     """One row per subid: 17 lifetime features and 14 per period (73 in all).

@@ -101,3 +101,25 @@ def load_modelling_base(spark: SparkSession, base_dir: str) -> DataFrame:
     """The modelling base as a lazy plan over the input tables."""
     return modelling_base(tables.subscribers(spark, base_dir), tables.engagement(spark, base_dir),
                           tables.service_records(spark, base_dir))
+
+
+def analysis_bases_csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hand both bases over as CSV folders, read them back with their schemas and verify.
+
+    The full modelling base (all 114 columns) and the experiment base are
+    written with a header row and read back with the schema they were written
+    with; any row that differs fails the job. Returns the read-back modelling
+    base without its profile columns.
+    """
+    from subsight.sources.csv_io import differences, read_csv, write_csv
+    root = out_dir or shared_dir(spark, "bases_csv", run_key(base_dir))
+    checked = {}
+    for name, table in (("modelling_base", modelling_base_table(spark, base_dir)),
+                        ("experiment_base", experiment_base_job(spark, base_dir))):
+        write_csv(table, f"{root}/{name}")
+        back = read_csv(spark, f"{root}/{name}", table.schema)
+        bad = differences(table, back)
+        if bad:
+            raise ValueError(f"{name}: {bad} rows differ after the CSV round trip")
+        checked[name] = back
+    return checked["modelling_base"].select(*BASE_COLUMNS)

@@ -1,0 +1,66 @@
+"""A keyed Parquet table updated by idempotent, restartable commits.
+
+Plain Parquet has no MERGE, so each commit writes a complete new snapshot
+folder and then appends one row per applied batch to a commit log. The
+current table is the snapshot named by the newest commit; the log also tells
+which batches are already applied, so reapplying one changes nothing. A run
+stopped after writing a snapshot but before logging it leaves no trace: the
+restart rewrites that snapshot folder and logs it. All paths are handled by
+Spark, so the table can live on any file system the cluster shares.
+
+Layout under the table folder::
+
+    snapshots/v=<commit>/   full table after that commit
+    commits/                commit log: (commit, batch) rows
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/commits")
+        except AnalysisException:
+            return None
+
+    def applied_batches(self) -> set:
+        log = self._log()
+        if log is None:
+            return set()
+        return {r.batch for r in log.select("batch").distinct().collect()}
+
+    def last_commit(self) -> int | None:
+        log = self._log()
+        if log is None:
+            return None
+        return log.agg(F.max("commit")).first()[0]
+
+    def current(self) -> DataFrame | None:
+        """The table as of the newest commit, or None before the first one."""
+        last = self.last_commit()
+        if last is None:
+            return None
+        return self.spark.read.parquet(self._snapshot(last))
+
+    def _snapshot(self, commit: int) -> str:
+        return f"{self.path}/snapshots/v={commit:09d}"
+
+    def commit(self, new_table: DataFrame, batches: list) -> DataFrame:
+        """Write ``new_table`` as the next snapshot, then log ``batches`` as applied."""
+        last = self.last_commit()
+        number = 0 if last is None else last + 1
+        target = self._snapshot(number)
+        new_table.write.mode("overwrite").parquet(target)
+        rows = [(number, str(b)) for b in batches]
+        (self.spark.createDataFrame(rows, "commit int, batch string")
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/commits"))
+        return self.spark.read.parquet(target)

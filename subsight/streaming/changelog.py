@@ -1,0 +1,34 @@
+"""An idempotent sink for streaming aggregations in update mode.
+
+Each micro-batch's updated rows are written to their own folder named by
+the batch id; a retried batch overwrites its folder, so a restart from the
+checkpoint never leaves a row counted twice. Readers take, per key, the row
+from the newest batch, which is the current value of that key's state.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+
+class ChangelogSink:
+    def __init__(self, path: str, keys: list):
+        self.path = path.rstrip("/")
+        self.keys = list(keys)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """``foreachBatch`` handler: replace this batch id's folder with its rows."""
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        """Current value per key: the row from the highest batch id."""
+        try:
+            log = spark.read.parquet(self.path)
+        except AnalysisException:
+            return None
+        values = [c for c in log.columns if c not in self.keys and c != "batch_id"]
+        picked = log.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+        return picked.select(*self.keys, *[F.col("_v")[c].alias(c) for c in values])
