@@ -24,15 +24,17 @@ def clean_engagement(raw: DataFrame) -> tuple:
     """(clean rows, quarantined rows with a reason) from raw engagement.
 
     Exact repeats (equal in every column) become one row. Values pass through
-    as read: nothing is filled or trimmed. The repartition on (date, subid)
-    also clusters the day folders, and the full-row distinct then needs no
-    further shuffle.
+    as read: nothing is filled or trimmed. Range partitioning on (date, subid)
+    gives each task a contiguous run of days, so the day-partitioned write
+    opens about one file per day instead of one per day and task, and a very
+    busy day is still split over several tasks by subid. Copies share
+    (date, subid), so the full-row distinct needs no further shuffle.
     """
     reason = invalid_reason()
     tagged = raw.withColumn("reason", reason)
     quarantine = tagged.where(F.col("reason").isNotNull())
     clean = (tagged.where(F.col("reason").isNull()).drop("reason")
-             .repartition("date", "subid").dropDuplicates())
+             .repartitionByRange("date", "subid").dropDuplicates())
     return clean, quarantine
 
 
