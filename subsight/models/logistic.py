@@ -105,11 +105,22 @@ def _penalised(tasks, weights, raw, dim):
     return loss, grad, hess
 
 
+def _settled(w, loss, grad, step, i, rel: float = 1e-14) -> bool:
+    """Take the last Newton step of model ``i`` and report True if its decrement is negligible."""
+    if float(grad[i] @ step[i]) > rel * (1.0 + abs(float(loss[i]))):
+        return False
+    w[i] = w[i] - step[i]
+    return True
+
+
 def fit_many(rows: DataFrame, tasks: list, n_features: int, max_iter: int = 100,
              tol: float = 1e-10) -> np.ndarray:
     """Optimal [w..., b] for every task; ``rows`` has label, split, fold, features (array).
 
-    Passes only carry the models that have not converged yet.
+    Passes only carry the models that have not converged yet. A model stops
+    when its step is below ``tol`` or when its Newton decrement (the predicted
+    loss decrease, grad . step) is at the rounding level of the loss, where a
+    trial point's loss can no longer be told apart from the current one.
     """
     dim = n_features + 1
     k = len(tasks)
@@ -118,7 +129,7 @@ def fit_many(rows: DataFrame, tasks: list, n_features: int, max_iter: int = 100,
     loss, grad, hess = _penalised(tasks, w, raw, dim)
     step = np.stack([np.linalg.lstsq(hess[i], grad[i], rcond=None)[0] for i in range(k)])
     t = np.ones(k)
-    active = list(range(k))
+    active = [i for i in range(k) if not _settled(w, loss, grad, step, i)]
     for _ in range(max_iter):
         if not active:
             break
@@ -134,7 +145,7 @@ def fit_many(rows: DataFrame, tasks: list, n_features: int, max_iter: int = 100,
                 w[i], loss[i], grad[i], hess[i] = trial[j], l2[j], g2[j], h2[j]
                 step[i] = np.linalg.lstsq(hess[i], grad[i], rcond=None)[0]
                 t[i] = 1.0
-                if moved <= tol * (1.0 + np.max(np.abs(w[i]))):
+                if moved <= tol * (1.0 + np.max(np.abs(w[i]))) or _settled(w, loss, grad, step, i):
                     continue
             else:
                 t[i] *= 0.5
