@@ -12,14 +12,29 @@ from subsight.session import run_key, shared_dir
 from subsight.sources import schemas, tables
 
 
+def _checks(measures=schemas.MEASURES) -> list:
+    checks = [(F.col("subid").isNull(), "missing subid"), (F.col("date").isNull(), "missing date")]
+    return checks + [(F.col(m) < 0, f"negative {m}") for m in measures]
+
+
 def invalid_reason(measures=schemas.MEASURES):
     """Why a raw engagement row is unusable, or null for a valid row."""
-    checks = [(F.col("subid").isNull(), "missing subid"), (F.col("date").isNull(), "missing date")]
-    checks += [(F.col(m) < 0, f"negative {m}") for m in measures]
+    checks = _checks(measures)
     return reduce(lambda acc, cr: acc.when(cr[0], F.lit(cr[1])),
                   checks[1:], F.when(checks[0][0], F.lit(checks[0][1])))
 
 
+def any_invalid(measures=schemas.MEASURES):
+    """True exactly for rows with a reason (null for valid rows with null measures).
+
+    A plain OR of null tests and comparisons, so the Parquet scan takes it as
+    a pushed filter and skips row groups whose statistics show no nulls in
+    the keys and no negative measures: the quarantine pass reads almost
+    nothing when the input is clean.
+    """
+    return reduce(lambda acc, c: acc | c, [c for c, _ in _checks(measures)])
+
+
 def clean_engagement(raw: DataFrame) -> tuple:
     """(clean rows, quarantined rows with a reason) from raw engagement.
 
@@ -31,9 +46,8 @@ def clean_engagement(raw: DataFrame) -> tuple:
     (date, subid), so the full-row distinct needs no further shuffle.
     """
     reason = invalid_reason()
-    tagged = raw.withColumn("reason", reason)
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    clean = (tagged.where(F.col("reason").isNull()).drop("reason")
+    quarantine = raw.where(any_invalid()).withColumn("reason", reason)
+    clean = (raw.withColumn("reason", reason).where(F.col("reason").isNull()).drop("reason")
              .repartitionByRange("date", "subid").dropDuplicates())
     return clean, quarantine
 
