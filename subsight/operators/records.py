@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 def first_by(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the whole row with the smallest ``order`` value.
 
-    Written as one aggregation (``min_by`` over a struct of the other columns)
-    rather than a ranking window: the aggregate combines map-side, so a key
-    with millions of rows ships one partial row per map task instead of every
-    row to a single task. Rows sharing the smallest order value must be exact
-    copies for the choice to be unique.
+    Written as one aggregation rather than a ranking window: the aggregate
+    combines map-side, so a key with millions of rows ships one partial row
+    per map task instead of every row to a single task. Each column is its
+    own ``min_by`` (nulls kept as found on the chosen row), so a consumer
+    that uses only some columns lets the optimizer drop the others' aggregates
+    and the scan reads just those columns. Rows sharing the smallest order
+    value must be exact copies for the choice to be unique.
     """
     others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(order)).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
+    return df.groupBy(key).agg(*[F.min_by(F.col(c), F.col(order)).alias(c) for c in others])
 
 
 def latest_by(df: DataFrame, key: str, rank_cols: list) -> DataFrame:
