@@ -204,6 +204,7 @@ def tree_leaf_rules(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT
                                     F.avg("label").alias("churn_share")))
     out = rules.join(counted, "leaf", "left").select(
         "leaf", "rule", F.coalesce("training_rows", F.lit(0)).alias("training_rows"), "churn_share")
+    # At most 2**depth leaves: materialise them before the cached rows are released.
     out = spark.createDataFrame(out.collect(), out.schema)
     rows.unpersist()
     return out
