@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # coalesces small shuffles at runtime; skew-join splitting protects the
@@ -75,18 +75,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder under the shared checkpoint folder for tables a job writes."""
-    root = ensure_checkpoint_dir(spark)
-    # The checkpoint folder carries a per-application id; step above it so a
-    # rerun of a job in a new application finds (and replaces) its own output.
-    base = root.rstrip("/")
-    parent = base.rsplit("/", 1)[0] if "/" in base else base
-    return "/".join([parent, "subsight", *parts])
+def fresh_dir(spark: SparkSession, name: str) -> str:
+    """A new folder under the shared checkpoint folder, for one table of one run.
+
+    No two calls return the same folder, so a table that an earlier result still reads is
+    never overwritten.
+    """
+    root = ensure_checkpoint_dir(spark).rstrip("/")
+    return f"{root}/subsight/{name}-{uuid.uuid4().hex}"
 
 
-def run_key(*inputs: str) -> str:
-    """Stable short id for a set of input paths, so outputs of reruns coincide."""
-    digest = hashlib.sha1("\n".join(os.path.abspath(i) if "://" not in i else i
-                                    for i in inputs).encode()).hexdigest()
-    return digest[:12]
+def save_table(df: DataFrame, name: str, path: str | None = None,
+               partition_by: str | None = None) -> DataFrame:
+    """Write a table as Parquet and return it as read back, which also cuts its lineage.
+
+    Goes to a new folder under the shared checkpoint folder unless ``path`` names one; an
+    existing table at ``path`` is an error, since results may still read it.
+    """
+    spark = df.sparkSession
+    path = path or fresh_dir(spark, name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
