@@ -7,8 +7,8 @@ insensitive to feature scale and converges in a few dozen.
 
 One pass over the (persisted) rows evaluates the loss, gradient and Hessian
 of every still-active model: each partition reduces its Arrow batches to
-per-model partial sums with NumPy, and the partials are tree-summed on the
-executors (MLlib's ``Summarizer``). Only the summed (d+1)^2 Hessians reach
+per-model partial sums with NumPy, and the partials are summed in two shuffled
+levels, so no task receives a vector from every partition. Only the summed (d+1)^2 Hessians reach
 the driver, where each model takes a Newton step with backtracking. The
 fits of a regularisation sweep and its cross-validation folds therefore
 share the same passes instead of each running its own.
@@ -25,7 +25,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 # The per-partition functions below run in executor Python workers. Pickling
 # this module by value ships its code with each task, so executors need no
@@ -61,13 +61,10 @@ def _design(pdf: pd.DataFrame) -> np.ndarray:
 def _partials(rows: DataFrame, tasks: list, weights: np.ndarray, dim: int) -> np.ndarray:
     """Summed [loss, gradient, Hessian] of every task at ``weights`` (one Spark job)."""
     k = len(tasks)
-    size = k * (1 + dim + dim * dim)
+    groups = max(1, round(rows.rdd.getNumPartitions() ** 0.5))
 
     def per_partition(batches):
-        acc = np.zeros(size)
-        loss = acc[:k]
-        grad = acc[k:k + k * dim].reshape(k, dim)
-        hess = acc[k + k * dim:].reshape(k, dim, dim)
+        loss, grad, hess = np.zeros(k), np.zeros((k, dim)), np.zeros((k, dim, dim))
         for pdf in batches:
             if not len(pdf):
                 continue
@@ -84,18 +81,25 @@ def _partials(rows: DataFrame, tasks: list, weights: np.ndarray, dim: int) -> np
                 loss[i] += float(np.sum(np.logaddexp(0.0, z) - ym * z))
                 grad[i] += am.T @ (p - ym)
                 hess[i] += (am * (p * (1.0 - p))[:, None]).T @ am
-        yield pd.DataFrame({"v": [acc]})
+        group = TaskContext.get().partitionId() % groups
+        yield pd.DataFrame({"part": group, "model": range(k),
+                            "v": [np.r_[loss[i], grad[i], hess[i].ravel()] for i in range(k)]})
 
-    parts = rows.select("label", "split", "fold", "features").mapInPandas(per_partition, "v array<double>")
-    summed = parts.select(Summarizer.sum(array_to_vector("v")).alias("s")).first()
-    return summed["s"].toArray() if summed["s"] is not None else np.zeros(size)
+    parts = rows.select("label", "split", "fold", "features").mapInPandas(
+        per_partition, "part int, model int, v array<double>")
+    summed = (parts.groupBy("part", "model").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
+              .groupBy("model").agg(Summarizer.sum(F.col("s")).alias("s")))
+    out = np.zeros((k, 1 + dim + dim * dim))
+    for r in summed.collect():
+        out[r["model"]] = r["s"].toArray()
+    return out
 
 
 def _penalised(tasks, weights, raw, dim):
     k = len(tasks)
-    loss = raw[:k].copy()
-    grad = raw[k:k + k * dim].reshape(k, dim).copy()
-    hess = raw[k + k * dim:].reshape(k, dim, dim).copy()
+    loss = raw[:, 0].copy()
+    grad = raw[:, 1:1 + dim].copy()
+    hess = raw[:, 1 + dim:].reshape(k, dim, dim).copy()
     for i, t in enumerate(tasks):
         w = weights[i].copy()
         w[-1] = 0.0

@@ -24,10 +24,10 @@ LIFETIME_FEATURES = SCOPE_FEATURES + ["start_month", "end_month"]
 PERIOD_FEATURES = [f for f in SCOPE_FEATURES if f != "duration"]
 
 
-def filled(engagement: DataFrame) -> DataFrame:
+def filled(engagement: DataFrame, keep=()) -> DataFrame:
     """Engagement with missing measures and payment periods read as 0."""
     return engagement.select(
-        "subid", "date",
+        *keep, "subid", "date",
         F.coalesce(F.col("payment_period"), F.lit(0)).alias("payment_period"),
         *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES])
 
@@ -62,26 +62,26 @@ def _scope_columns(prefix: str, n, active, sums: dict, with_duration: bool) -> l
 
 
 def profile_partials(engagement: DataFrame, periods=DEFAULT_PERIODS,
-                     sum_active_flag: bool = False) -> DataFrame:
+                     sum_active_flag: bool = False, more_keys=()) -> DataFrame:
     """Mergeable per-(subid, period) partials: row count, active days, sums, date range.
 
     Partials of two sets of rows combine by summing counts and sums and taking
-    the extreme dates, which is what incremental upserts rely on.
+    the extreme dates, which is what incremental upserts rely on. ``more_keys``
+    names columns to keep apart, such as the batch a row came with.
     """
-    e = filled(engagement)
+    e = filled(engagement, more_keys)
     period_tag = F.when(F.col("payment_period").isin(list(periods)),
                         F.concat(F.lit("p"), F.col("payment_period").cast("string")))
     scoped = (e.select("*", F.explode(F.array(F.lit("all"), period_tag)).alias("period"))
               .where(F.col("period").isNotNull()))
-    return scoped.groupBy("subid", "period").agg(
+    return scoped.groupBy(*more_keys, "subid", "period").agg(
         *_scope_aggs(sum_active_flag=sum_active_flag),
         F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
 
-def merge_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Combine two partial tables key by key."""
-    both = a.unionByName(b)
-    return both.groupBy("subid", "period").agg(
+def merge_partials(partials: DataFrame) -> DataFrame:
+    """Combine partials that share a subid and period."""
+    return partials.groupBy("subid", "period").agg(
         F.sum("n").alias("n"), F.sum("active").alias("active"),
         *[F.sum(f"s_{m}").alias(f"s_{m}") for m in MEASURES],
         F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
@@ -153,26 +153,25 @@ def wide_feature_names(periods=DEFAULT_PERIODS) -> list:
     return names
 
 
-def window_stats(engagement: DataFrame) -> DataFrame:
-    """Every engagement row with its subscriber's row count, totals and means.
-
-    Totals are computed by a map-side-combined aggregation and joined back on
-    ``subid`` instead of a window over each subscriber: a window would hold a
-    very hot subscriber's rows in one task, while the join lets adaptive
-    execution split that key's partition across tasks.
-    """
-    e = engagement
-    sums = [F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"{MEASURE_PREFIX[m]}_sum")
-            for m in MEASURES]
-    stats = e.groupBy("subid").agg(F.count(F.lit(1)).alias("sub_rows"), *sums)
-    out_stats = ["sub_rows"]
+def subscriber_totals(engagement: DataFrame) -> DataFrame:
+    """Per subid: row count, total and mean per row of every measure (missing counts as 0)."""
+    totals = engagement.groupBy("subid").agg(
+        F.count(F.lit(1)).alias("sub_rows"),
+        *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"{MEASURE_PREFIX[m]}_sum") for m in MEASURES])
+    columns = ["subid", "sub_rows"]
     for m in MEASURES:
         p = MEASURE_PREFIX[m]
-        out_stats += [f"{p}_sum", f"{p}_avg"]
-    stats = stats.withColumns({
-        f"{MEASURE_PREFIX[m]}_avg": F.col(f"{MEASURE_PREFIX[m]}_sum") / F.col("sub_rows")
-        for m in MEASURES})
-    return e.join(stats, "subid", "inner").select(*e.columns, *out_stats)
+        columns += [f"{p}_sum", (F.col(f"{p}_sum") / F.col("sub_rows")).alias(f"{p}_avg")]
+    return totals.select(*columns)
+
+
+def with_totals(engagement: DataFrame, totals: DataFrame) -> DataFrame:
+    """Every engagement row with its subscriber's row of ``subscriber_totals``.
+
+    A join, not a window: a window would hold all rows of a subscriber in one task.
+    """
+    return engagement.join(totals, "subid", "inner").select(
+        *engagement.columns, *[c for c in totals.columns if c != "subid"])
 
 
 def first_last(engagement: DataFrame) -> DataFrame:

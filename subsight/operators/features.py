@@ -38,9 +38,6 @@ CHURN_CATEGORIES = ("intended_use", "attribution_technical", "op_sys", "plan_typ
 
 # Null-count limit above which a column is too sparse to be a feature.
 SPARSE_LIMIT = 10_000
-# Most category levels one-hot encoding will take; more means a column is not
-# a category, and encoding it would blow up every row.
-MAX_LEVELS = 10_000
 # Key, file position and study bookkeeping columns are never features.
 NOT_FEATURES = ("subid", "row_seq", "label", "split", "fold")
 
@@ -79,26 +76,21 @@ def sparse_columns(df: DataFrame, limit: float = SPARSE_LIMIT) -> list:
     return [r.column_name for r in sparse_screen(df, limit).where("dropped").collect()]
 
 
-def category_levels(df: DataFrame, columns, max_levels: int = MAX_LEVELS) -> dict:
+def category_levels(df: DataFrame, columns) -> dict:
     """Distinct values of each category column (null read as '0'), sorted.
 
-    The only data-sized result brought to the driver in feature preparation,
-    checked against ``max_levels`` so an unexpected free-text column fails
-    loudly instead of exhausting memory.
+    Every value counts, however many there are. They come to the driver because they are the
+    layout of the feature matrix: one column per level.
     """
     columns = [c for c in columns if c in df.columns]
-    if not columns:
-        return {}
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c).cast("string"), F.lit("0")).alias("level"))
-        for c in columns])).alias("p")
-    levels = df.select(pairs).select("p.*").distinct()
-    rows = levels.limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"more than {max_levels} category levels in {columns}")
     out = {c: [] for c in columns}
-    for r in rows:
-        out[r.column_name].append(r.level)
+    if columns:
+        pairs = F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"),
+                     F.coalesce(F.col(c).cast("string"), F.lit("0")).alias("level"))
+            for c in columns])).alias("p")
+        for r in df.select(pairs).select("p.*").distinct().toLocalIterator():
+            out[r.column_name].append(r.level)
     return {c: sorted(v) for c, v in out.items()}
 
 

@@ -21,16 +21,16 @@ def first_by(df: DataFrame, key: str, order: str) -> DataFrame:
     return df.groupBy(key).agg(*[F.min_by(F.col(c), F.col(order)).alias(c) for c in others])
 
 
-def latest_by(df: DataFrame, key: str, rank_cols: list) -> DataFrame:
-    """Keep, per ``key``, the whole row that ranks highest on ``rank_cols``.
+def latest_by(df: DataFrame, keys: list, rank_cols: list) -> DataFrame:
+    """Keep, per ``keys``, the whole row that ranks highest on ``rank_cols``.
 
     ``rank_cols`` are Column expressions compared in order (a struct compare);
     put ``coalesce(x, lowest)`` in them to make nulls rank lowest.
     """
-    others = [c for c in df.columns if c != key]
+    others = [c for c in df.columns if c not in keys]
     rank = F.struct(*rank_cols)
-    picked = df.groupBy(key).agg(F.max_by(F.struct(*others), rank).alias("_row"))
-    return picked.select(key, *[F.col("_row")[c].alias(c) for c in others])
+    picked = df.groupBy(*keys).agg(F.max_by(F.struct(*others), rank).alias("_row"))
+    return picked.select(*keys, *[F.col("_row")[c].alias(c) for c in others])
 
 
 def first_service_record(service_records: DataFrame) -> DataFrame:

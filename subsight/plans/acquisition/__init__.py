@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import acquisition as acq
-from subsight.plans.bases import write_table
-from subsight.session import run_key, shared_dir
+from subsight.session import fresh_dir, save_table
 from subsight.sources import tables
 
 
@@ -35,16 +34,14 @@ def paid_channel_acquisitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cac_by_month_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Acquisition cost per sign-up month and paid channel."""
-    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
     return acq.cac_cells(paid_channel_acquisitions(spark, base_dir),
-                         coverage_adjusted_spend(spark, base_dir), len(channels))
+                         coverage_adjusted_spend(spark, base_dir))
 
 
 def subscriber_cac(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every subscriber's acquisition cost and where it came from."""
-    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
     return acq.subscriber_cac(tables.subscribers(spark, base_dir),
-                              cac_by_month_channel(spark, base_dir), len(channels))
+                              cac_by_month_channel(spark, base_dir))
 
 
 def cac_clv(spark: SparkSession, base_dir: str, scores: DataFrame,
@@ -54,12 +51,8 @@ def cac_clv(spark: SparkSession, base_dir: str, scores: DataFrame,
     ``scores`` holds (subid, churn_probability), for example the output of the
     churn scoring job.
     """
-    root = out_dir or shared_dir(spark, "cac_clv", run_key(base_dir))
-    cells = cac_by_month_channel(spark, base_dir)
-    write_table(cells, f"{root}/cac")
-    channels = acq.spend_channels(tables.ad_spend(spark, base_dir))
-    cells = spark.read.parquet(f"{root}/cac")
-    per_sub = acq.subscriber_cac(tables.subscribers(spark, base_dir), cells, len(channels))
+    root = out_dir or fresh_dir(spark, "cac_clv")
+    cells = save_table(cac_by_month_channel(spark, base_dir), "cac", f"{root}/cac")
+    per_sub = acq.subscriber_cac(tables.subscribers(spark, base_dir), cells)
     clv = acq.customer_lifetime_value(scores, tables.subscribers(spark, base_dir), per_sub)
-    write_table(clv, f"{root}/clv")
-    return spark.read.parquet(f"{root}/clv")
+    return save_table(clv, "clv", f"{root}/clv")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from subsight.functions.columns import clean_age, plan_family, revenue_category
 from subsight.operators.engagement import profile_wide, wide_feature_names
 from subsight.operators.records import first_service_record
-from subsight.session import run_key, shared_dir
+from subsight.session import fresh_dir, save_table
 from subsight.sources import schemas, tables
 
 SUBSCRIBER_COLUMNS = [f.name for f in schemas.SUBSCRIBERS.fields]
@@ -60,30 +60,14 @@ def modelling_base(subscribers: DataFrame, engagement: DataFrame,
     return _clean(joined).select(*MODELLING_COLUMNS)
 
 
-def write_table(df: DataFrame, path: str, partition_by=None) -> None:
-    """Write a Parquet table, replacing an earlier run's output at the same path."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
 def experiment_base_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the inputs, build the experiment base, write it and return the written table."""
-    path = out_dir or shared_dir(spark, "experiment_base", run_key(base_dir))
-    base = experiment_base(tables.subscribers(spark, base_dir),
-                           tables.service_records(spark, base_dir))
-    write_table(base, path)
-    return spark.read.parquet(path)
+    return save_table(load_experiment_base(spark, base_dir), "experiment_base", out_dir)
 
 
 def modelling_base_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build and write the full modelling base; return the written 114-column table."""
-    path = out_dir or shared_dir(spark, "modelling_base", run_key(base_dir))
-    base = modelling_base(tables.subscribers(spark, base_dir), tables.engagement(spark, base_dir),
-                          tables.service_records(spark, base_dir))
-    write_table(base, path)
-    return spark.read.parquet(path)
+    return save_table(load_modelling_base(spark, base_dir), "modelling_base", out_dir)
 
 
 def modelling_base_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -112,7 +96,7 @@ def analysis_bases_csv_export(spark: SparkSession, base_dir: str, out_dir: str |
     base without its profile columns.
     """
     from subsight.sources.csv_io import differences, read_csv, write_csv
-    root = out_dir or shared_dir(spark, "bases_csv", run_key(base_dir))
+    root = out_dir or fresh_dir(spark, "bases_csv")
     checked = {}
     for name, table in (("modelling_base", modelling_base_table(spark, base_dir)),
                         ("experiment_base", experiment_base_job(spark, base_dir))):

@@ -18,8 +18,8 @@ from subsight.models import classifiers as clf
 from subsight.models import logistic as lr
 from subsight.operators import features as fx
 from subsight.operators.offers import classifier_metrics
-from subsight.plans.bases import load_modelling_base, modelling_base_table, write_table
-from subsight.session import run_key, shared_dir
+from subsight.plans.bases import load_modelling_base, modelling_base_table
+from subsight.session import save_table
 
 LOGISTIC_C = (0.01, 0.1, 1.0, 10.0, 100.0)
 TREE_DEPTHS = (3, 4, 5, 6, 7)
@@ -89,11 +89,9 @@ def churn_scoring_job(spark: SparkSession, base_dir: str, depth: int = clf.DEFAU
     rows, _ = churn_rows(spark, base_dir)
     train, test = _splits(as_vectors(rows))
     model = clf.tree_estimator(depth=depth).fit(train)
-    scores = clf.positive_probability(model, test)
-    path = out_dir or shared_dir(spark, "churn_scores", run_key(base_dir))
-    write_table(scores, path)
+    scores = save_table(clf.positive_probability(model, test), "churn_scores", out_dir)
     rows.unpersist()
-    return spark.read.parquet(path)
+    return scores
 
 
 def _logistic_scores(rows, weights):
@@ -105,10 +103,9 @@ def churn_logistic_scores(spark: SparkSession, base_dir: str, c: float = 1.0) ->
     """Held-out churn probabilities from the exact L2 logistic optimum on the training split."""
     rows, spec = churn_rows(spark, base_dir)
     weights = lr.fit_many(rows, [lr.Task(c, "train")], len(spec.names))[0]
-    path = shared_dir(spark, "churn_logistic_scores", run_key(base_dir))
-    write_table(_logistic_scores(rows, weights), path)
+    scores = save_table(_logistic_scores(rows, weights), "churn_logistic_scores")
     rows.unpersist()
-    return spark.read.parquet(path)
+    return scores
 
 
 def logistic_coefficients(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
@@ -225,11 +222,9 @@ def churn_cross_validation(spark: SparkSession, base_dir: str, depth: int = clf.
 
 def rep_churn_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Churn per customer-service representative (null as its own group)."""
-    labelled = fx.churn_labels(load_modelling_base(spark, base_dir).select(
-        "subid", "customer_service_rep_id", "trial_completed_TF", "refund_after_trial_TF",
-        "revenue_cat"))
-    base = load_modelling_base(spark, base_dir).select("subid", "customer_service_rep_id")
-    agg = labelled.join(base, "subid").groupBy("customer_service_rep_id").agg(
+    labelled = load_modelling_base(spark, base_dir).select(
+        "customer_service_rep_id", churn_label().alias("label"))
+    agg = labelled.groupBy("customer_service_rep_id").agg(
         F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("label") == 1).alias("churners"))
     return agg.withColumn("churn_rate", F.col("churners") / F.col("subscribers"))
 

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subsight.plans.bases import write_table
-from subsight.session import run_key, shared_dir
+from subsight.session import fresh_dir, save_table
 from subsight.sources import schemas, tables
 
 
@@ -39,29 +38,29 @@ def clean_engagement(raw: DataFrame) -> tuple:
     """(clean rows, quarantined rows with a reason) from raw engagement.
 
     Exact repeats (equal in every column) become one row. Values pass through
-    as read: nothing is filled or trimmed. Range partitioning on (date, subid)
+    as read: nothing is filled or trimmed. Range partitioning on (date, subid, ingested_at)
     gives each task a contiguous run of days, so the day-partitioned write
     opens about one file per day instead of one per day and task, and a very
-    busy day is still split over several tasks by subid. Copies share
-    (date, subid), so the full-row distinct needs no further shuffle.
+    busy day, or one busy subscriber within it, is still split over several tasks.
+    Copies share all three, so the full-row distinct needs no further shuffle.
     """
     reason = invalid_reason()
     quarantine = raw.where(any_invalid()).withColumn("reason", reason)
     clean = (raw.withColumn("reason", reason).where(F.col("reason").isNull()).drop("reason")
-             .repartitionByRange("date", "subid").dropDuplicates())
+             .repartitionByRange("date", "subid", "ingested_at").dropDuplicates())
     return clean, quarantine
 
 
 def engagement_intake_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read raw engagement, quarantine bad rows, write the clean table partitioned by day.
 
-    Every run overwrites its output folders, so rerunning or restarting after
-    a stop leaves one copy of each row.
+    Every run writes a folder of its own, so a rerun or a restart after a stop leaves one copy
+    of each row and never disturbs a table that someone still reads.
     """
-    root = out_dir or shared_dir(spark, "engagement_intake", run_key(base_dir))
+    root = out_dir or fresh_dir(spark, "engagement_intake")
     raw = spark.read.schema(schemas.ENGAGEMENT).parquet(tables.table_path(base_dir, "engagement"))
     clean, quarantine = clean_engagement(raw)
-    write_table(quarantine, f"{root}/quarantine")
-    write_table(clean, f"{root}/clean", partition_by="date")
+    save_table(quarantine, "quarantine", f"{root}/quarantine")
+    save_table(clean, "clean", f"{root}/clean", partition_by="date")
     columns = [f.name for f in schemas.ENGAGEMENT.fields]
     return spark.read.schema(schemas.ENGAGEMENT).parquet(f"{root}/clean").select(*columns)

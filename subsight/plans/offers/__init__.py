@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from subsight.operators import offers as of
-from subsight.plans.bases import write_table
-from subsight.session import run_key, shared_dir
+from subsight.session import save_table
 
 
 def retention_offer_table(spark: SparkSession, base_dir: str, scores: DataFrame,
                           threshold: float = 0.5, acceptance_rate: float = 0.3,
                           out_dir: str | None = None) -> DataFrame:
     """Write and return the offer table for ``scores`` (subid, label, churn_probability)."""
-    path = out_dir or shared_dir(spark, "retention_offers", run_key(base_dir))
-    write_table(of.retention_offers(scores, threshold, acceptance_rate), path)
-    return spark.read.parquet(path)
+    return save_table(of.retention_offers(scores, threshold, acceptance_rate),
+                      "retention_offers", out_dir)
 
 
 def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,10 +25,8 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def retention_offers_from_model(spark: SparkSession, base_dir: str, threshold: float = 0.5,
                                 acceptance_rate: float = 0.3) -> DataFrame:
     """The original end-to-end flow: tree scores on the test split, then offers."""
-    scores = model_scores(spark, base_dir)
-    path = shared_dir(spark, "retention_offers_model", run_key(base_dir))
-    write_table(of.retention_offers(scores, threshold, acceptance_rate), path)
-    return spark.read.parquet(path)
+    return retention_offer_table(spark, base_dir, model_scores(spark, base_dir), threshold,
+                                 acceptance_rate)
 
 
 def tree_score_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -41,6 +37,4 @@ def tree_score_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
 def lifetime_value_from_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """CAC and CLV for the test-split subscribers scored by the churn tree."""
     from subsight.plans.acquisition import cac_clv
-    scores = model_scores(spark, base_dir)
-    return cac_clv(spark, base_dir, scores,
-                   out_dir=shared_dir(spark, "cac_clv_model", run_key(base_dir)))
+    return cac_clv(spark, base_dir, model_scores(spark, base_dir))

@@ -9,8 +9,8 @@ from subsight.functions.columns import year_month
 from subsight.operators import engagement as eng
 from subsight.operators import profiling
 from subsight.operators.records import first_service_record
-from subsight.plans.bases import load_modelling_base, write_table
-from subsight.session import run_key, shared_dir
+from subsight.plans.bases import load_modelling_base
+from subsight.session import save_table
 from subsight.sources import tables
 
 INPUT_TABLES = ("subscribers", "service_records", "engagement", "ad_spend")
@@ -18,10 +18,8 @@ INPUT_TABLES = ("subscribers", "service_records", "engagement", "ad_spend")
 
 def engagement_profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the long engagement profile, write it clustered by subid and return it."""
-    path = out_dir or shared_dir(spark, "engagement_profile", run_key(base_dir))
     profile = eng.profile_long(tables.engagement(spark, base_dir))
-    write_table(profile.sortWithinPartitions("subid", "period"), path)
-    return spark.read.parquet(path)
+    return save_table(profile.sortWithinPartitions("subid", "period"), "engagement_profile", out_dir)
 
 
 def engagement_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,8 +56,13 @@ def first_service_record_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def engagement_window_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every engagement row with its subscriber's totals and means."""
-    return eng.window_stats(tables.engagement(spark, base_dir))
+    """Every engagement row with its subscriber's totals and means.
+
+    The totals are written and read back before the join, so both join sides are plain shuffles
+    and adaptive execution can split the partition of a very busy subscriber.
+    """
+    e = tables.engagement(spark, base_dir)
+    return eng.with_totals(e, save_table(eng.subscriber_totals(e), "engagement_totals"))
 
 
 def engagement_first_last(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from subsight.models import clustering as km
 from subsight.models.classifiers import persisted
 from subsight.operators import features as fx
 from subsight.operators import segments as seg
-from subsight.plans.bases import modelling_base_table, write_table
-from subsight.session import run_key, shared_dir
+from subsight.plans.bases import modelling_base_table
+from subsight.session import fresh_dir, save_table
 
 SEGMENTS = 3
 
@@ -26,16 +26,15 @@ def segmentation_vectors(spark: SparkSession, base: DataFrame) -> tuple:
 def segmentation_job(spark: SparkSession, base_dir: str, k: int = SEGMENTS, starts: int = km.STARTS,
                      out_dir: str | None = None) -> DataFrame:
     """Fit k-means (best of ``starts``), write segments and centroids, return segments."""
-    root = out_dir or shared_dir(spark, "segmentation", run_key(base_dir))
+    root = out_dir or fresh_dir(spark, "segmentation")
     base = modelling_base_table(spark, base_dir)
     kept, spec, vectors = segmentation_vectors(spark, base)
     model, _ = km.best_of_starts(vectors, k, starts)
     assigned = model.transform(vectors).select("subid", F.col("cluster").cast("int"), "appopen_count")
     named = km.name_segments(assigned).select("subid", "cluster", "segment")
-    write_table(named, f"{root}/segments")
-    segments = spark.read.parquet(f"{root}/segments")
-    write_table(seg.centroids(kept, spec, segments), f"{root}/centroids")
-    model.write().overwrite().save(f"{root}/model")
+    segments = save_table(named, "segments", f"{root}/segments")
+    save_table(seg.centroids(kept, spec, segments), "centroids", f"{root}/centroids")
+    model.write().save(f"{root}/model")
     vectors.unpersist()
     return segments
 
@@ -82,8 +81,8 @@ def segment_assignment_new(spark: SparkSession, base_dir: str, k: int = SEGMENTS
     kept, spec = fx.segmentation_features(earlier)
     vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))
     model, _ = km.best_of_starts(vectors, k, starts)
-    root = shared_dir(spark, "segment_model", run_key(base_dir))
-    model.write().overwrite().save(f"{root}/model")
+    root = fresh_dir(spark, "segment_model")
+    model.write().save(f"{root}/model")
     saved = KMeansModel.load(f"{root}/model")
     fitted = saved.transform(vectors).select("subid", F.col("cluster").cast("int"), "appopen_count")
     names = km.name_segments(fitted).select("cluster", "segment").distinct()

@@ -1,88 +1,80 @@
 """Incremental upserts: the engagement profile and the current billing status per subscriber.
 
-Both merges are associative (sums and extremes for the profile, a maximum
-for the status), so applying several delivered batches in one commit gives
-the same table as applying them one at a time; ``batches_per_commit`` only
-trades commit granularity against the number of jobs.
+Each delivered batch is reduced to one partial row per key and appended to a table that also
+records the batch id; the current table is the merge of the partials. Both merges are
+associative (sums and extremes for the profile, a maximum for the status), so the merge over the
+batches up to some id is the table as it was after that batch. All new batches are applied by
+one Spark job whose commit is atomic: a batch already in the table is left out, and a run that
+stopped midway leaves nothing behind. Nothing already written is rewritten.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import engagement as eng
 from subsight.operators.records import latest_by
-from subsight.session import run_key, shared_dir
+from subsight.session import fresh_dir
 from subsight.sources import tables
-from subsight.sources.snapshots import SnapshotTable
+from subsight.sources.schemas import MEASURES
 
 LOWEST_PERIOD = -(2 ** 31)
 
 
-def _pending(batches: DataFrame, table: SnapshotTable) -> list:
-    applied = table.applied_batches()
-    # One id per delivered batch (a calendar day, a row_seq range): a small list.
-    ids = sorted(r.batch for r in batches.select("batch").distinct().collect())
-    return [b for b in ids if b not in applied]
+def append_batches(partials: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
+    """Append partials (with a ``batch`` id) of batches the table lacks; return its rows.
 
+    ``upto`` limits the returned rows to batches up to that id: the table as of that batch.
+    """
+    spark = partials.sparkSession
+    try:
+        applied = spark.read.parquet(table_path).select("batch").distinct()
+        partials = partials.join(applied, "batch", "left_anti")
+    except AnalysisException:  # the first batches make the table
+        pass
+    partials.write.mode("append").parquet(table_path)
+    rows = spark.read.schema(partials.schema).parquet(table_path)
+    return rows if upto is None else rows.where(F.col("batch") <= upto)
 
-def _groups(items: list, size: int):
-    for i in range(0, len(items), max(1, size)):
-        yield items[i:i + max(1, size)]
 
+def upsert_profile(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
+    """Merge engagement batches (rows with a ``batch`` id) into the profile table; return it."""
+    rows = append_batches(eng.profile_partials(batches, more_keys=("batch",)), table_path, upto)
+    return eng.profile_from_partials(eng.merge_partials(rows))
 
-def upsert_profile(spark: SparkSession, batches: DataFrame, table_path: str,
-                   batches_per_commit: int = 1) -> DataFrame:
-    """Merge engagement batches (rows with a ``batch`` id) into the profile table.
 
-    Batches are applied oldest id first and each commit records its batch ids;
-    already applied batches are skipped. Returns the current profile.
-    """
-    table = SnapshotTable(spark, table_path)
-    for group in _groups(_pending(batches, table), batches_per_commit):
-        delta = eng.profile_partials(batches.where(F.col("batch").isin(group)))
-        current = table.current()
-        merged = delta if current is None else eng.merge_partials(current, delta)
-        table.commit(merged, group)
-    current = table.current()
-    if current is None:
-        return eng.profile_from_partials(eng.profile_partials(batches.limit(0)))
-    return eng.profile_from_partials(current)
-
-
-def upsert_status(spark: SparkSession, batches: DataFrame, table_path: str,
-                  batches_per_commit: int = 1) -> DataFrame:
+def upsert_status(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
     """Keep, per subid, the service record of the highest payment period (then row_seq).
 
     A late row of an earlier period never replaces a later one, a missing
     period ranks lowest, and a re-delivered identical row changes nothing.
     """
-    table = SnapshotTable(spark, table_path)
     columns = [c for c in batches.columns if c != "batch"]
     rank = [F.coalesce(F.col("payment_period"), F.lit(LOWEST_PERIOD)), F.col("row_seq")]
-    for group in _groups(_pending(batches, table), batches_per_commit):
-        delta = batches.where(F.col("batch").isin(group)).select(*columns)
-        current = table.current()
-        both = delta if current is None else current.unionByName(delta)
-        table.commit(latest_by(both, "subid", rank).select(*columns), group)
-    current = table.current()
-    return current if current is not None else batches.select(*columns).limit(0)
-
-
-def engagement_profile_upsert(spark: SparkSession, base_dir: str, batches_per_commit: int = 64,
-                              table_path: str | None = None) -> DataFrame:
-    """Apply the engagement feed, batched by calendar day of arrival, to the profile table."""
+    newest = latest_by(batches, ["batch", "subid"], rank).select("batch", *columns)
+    return latest_by(append_batches(newest, table_path, upto), ["subid"], rank).select(*columns)
+
+
+def engagement_profile_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None,
+                              upto: str | None = None) -> DataFrame:
+    """Apply the engagement feed, batched by calendar day of arrival, to the profile table.
+
+    Starts a new table unless ``table_path`` names one to go on with.
+    """
     e = tables.engagement(spark, base_dir)
     batches = e.withColumn("batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
-    path = table_path or shared_dir(spark, "engagement_profile_upsert", run_key(base_dir))
-    return upsert_profile(spark, batches, path, batches_per_commit)
+    return upsert_profile(batches, table_path or fresh_dir(spark, "profile_upsert"), upto)
 
 
 def subscriber_status_upsert(spark: SparkSession, base_dir: str, batch_rows: int = 1000,
-                             batches_per_commit: int = 16, table_path: str | None = None) -> DataFrame:
-    """Apply service records, delivered in row_seq order in ``batch_rows`` blocks, to the status table."""
+                             table_path: str | None = None, upto: str | None = None) -> DataFrame:
+    """Apply service records, delivered in row_seq order in ``batch_rows`` blocks, to the status table.
+
+    Starts a new table unless ``table_path`` names one to go on with.
+    """
     s = tables.service_records(spark, base_dir)
     batch = F.lpad(F.floor(F.col("row_seq") / F.lit(batch_rows)).cast("string"), 12, "0")
-    path = table_path or shared_dir(spark, "subscriber_status_upsert", run_key(base_dir))
-    return upsert_status(spark, s.withColumn("batch", batch), path, batches_per_commit)
+    return upsert_status(s.withColumn("batch", batch),
+                         table_path or fresh_dir(spark, "status_upsert"), upto)

@@ -19,12 +19,6 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Stream state (one partial row per subscriber for lifetime profiles)
-    # lives in RocksDB off the JVM heap, and each micro-batch commits only
-    # the changed keys to the checkpoint instead of a full state snapshot.
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

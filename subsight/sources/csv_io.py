@@ -4,8 +4,8 @@ Options are chosen so every value survives: nulls are written as the token
 ``\\N`` and empty strings as a quoted empty field (the reader cannot tell an
 empty quoted field from an empty unquoted one), quotes are doubled (RFC
 4180), leading and trailing spaces are kept, quoted fields may span lines,
-and timestamps keep microseconds. A text cell equal to the null token would
-be ambiguous, so writing refuses such a table.
+and timestamps keep microseconds. A text cell that looks like the null token
+(backslashes, then N) is written with one more backslash, which reading removes.
 """
 
 from __future__ import annotations
@@ -33,26 +33,33 @@ CSV_OPTIONS = {
 READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST", emptyValue="")
 
 
-def null_token_clashes(df: DataFrame) -> int:
-    """Text cells equal to the null token (one aggregate over the string columns)."""
-    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
-    if not texts:
-        return 0
-    return df.agg(sum(F.count_if(F.col(c) == F.lit(NULL_TOKEN)) for c in texts)).first()[0]
+def _on_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    return df.withColumns({f.name: F.regexp_replace(F.col(f.name), pattern, replacement)
+                           for f in df.schema.fields if isinstance(f.dataType, StringType)})
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header row, replacing earlier output."""
-    if null_token_clashes(df):
-        raise ValueError(f"a text value equals the CSV null token {NULL_TOKEN!r}")
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    """Write ``df`` as a CSV folder with a header row; ``path`` must not exist yet."""
+    _on_texts(df, r"^(\\+N)\z", r"\\$1").write.options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV folder written by ``write_csv`` with its declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return _on_texts(spark.read.schema(schema).options(**READ_OPTIONS).csv(path),
+                     r"^\\(\\+N)\z", "$1")
 
 
 def differences(a: DataFrame, b: DataFrame) -> int:
-    """Rows in either table but not the other (null-safe, multiset); 0 means equal."""
-    return a.exceptAll(b).count() + b.exceptAll(a).count()
+    """Distinct rows that do not occur equally often in both tables; 0 means equal.
+
+    Rows are compared by two 64-bit hashes of all their columns, so one small aggregate
+    replaces a shuffle of whole rows.
+    """
+    def signed(df, sign):
+        # Nulls are skipped by the hash, so each column's null flag is hashed with it.
+        cells = [x for c in df.columns for x in (F.col(c), F.col(c).isNull())]
+        return df.select(F.xxhash64(*cells).alias("h1"), F.xxhash64(F.lit(7), *cells).alias("h2"),
+                         F.lit(sign).alias("sign"))
+
+    return (signed(a, 1).unionByName(signed(b, -1)).groupBy("h1", "h2")
+            .agg(F.sum("sign").alias("balance")).where("balance <> 0").count())

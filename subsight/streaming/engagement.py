@@ -1,65 +1,58 @@
 """Structured Streaming jobs over the engagement feed.
 
-The feed is a folder of Parquet files read in arrival order. Each job keeps
-its state in Spark's state store, checkpoints offsets and state to a
-checkpoint folder, and writes updated keys through an idempotent changelog
-sink, so a stopped job restarted from its checkpoint ends as a clean run
-would. Rows may arrive up to 45 days after their day; a watermark of
-``LATE_DAYS`` on the activity day bounds the state of the per-day jobs
-without dropping any such row.
+The feed is a folder of Parquet files read in arrival order. Each micro-batch is reduced to
+counts, sums and extremes per key and written to a folder named by its batch id; readers merge
+the folders. Merging has no event-time horizon, so a row counts however late it arrives, and a
+retried batch replaces its own folder, so a job restarted from its checkpoint ends as a clean
+run would.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import month_name
 from subsight.sources.schemas import ENGAGEMENT, MEASURE_PREFIX, MEASURES
-from subsight.streaming.changelog import ChangelogSink
 
-LATE_DAYS = 46
 SESSION_GAP_DAYS = 3
 
 
-def read_feed(spark: SparkSession, feed_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The engagement feed as a stream with the declared schema, oldest files first."""
-    return (spark.readStream.schema(ENGAGEMENT).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").parquet(feed_dir))
-
-
-def _run(updates: DataFrame, sink: ChangelogSink, checkpoint_dir: str, mode: str = "update") -> None:
-    """Process everything available now, in micro-batches, then stop."""
-    query = (updates.writeStream.outputMode(mode).foreachBatch(sink.write_batch)
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
-
+def reduce_feed(spark: SparkSession, feed_dir: str, out_dir: str,
+                reduce: Callable[[DataFrame], DataFrame], files_per_trigger: int = 1) -> DataFrame:
+    """Apply ``reduce`` to every micro-batch available now; return all batches' rows so far."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reduce(batch).write.mode("overwrite").parquet(f"{out_dir}/batches/batch_id={batch_id:012d}")
 
-def _event_time(stream: DataFrame) -> DataFrame:
-    return stream.withColumn("day_ts", F.col("date").cast("timestamp")).withWatermark(
-        "day_ts", f"{LATE_DAYS} days")
+    feed = (spark.readStream.schema(ENGAGEMENT).option("maxFilesPerTrigger", files_per_trigger)
+            .option("latestFirst", "false").parquet(feed_dir))
+    (feed.writeStream.foreachBatch(write).option("checkpointLocation", f"{out_dir}/checkpoint")
+     .trigger(availableNow=True).start().awaitTermination())
+    try:
+        return spark.read.parquet(f"{out_dir}/batches").drop("batch_id")
+    except AnalysisException:  # nothing has arrived yet
+        return reduce(spark.createDataFrame([], ENGAGEMENT))
 
 
 def stream_profile(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Lifetime profile per subscriber, maintained from the feed.
+    """Lifetime profile per subscriber, maintained from the feed."""
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("subid").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.sum(F.coalesce(F.col(m), F.lit(0))).alias(f"s_{m}") for m in MEASURES],
+            F.min("date").alias("first_date"), F.max("date").alias("last_date"))
 
-    Lifetime features have no event-time horizon, so the state holds one
-    partial row per subscriber (bounded by the subscriber count), not rows.
-    """
-    stream = read_feed(spark, feed_dir, files_per_trigger)
-    filled = stream.select("subid", "date", *[F.coalesce(F.col(m), F.lit(0)).alias(m) for m in MEASURES])
-    state = filled.groupBy("subid").agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(m).alias(f"s_{m}") for m in MEASURES],
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    sink = ChangelogSink(f"{out_dir}/changes", ["subid"])
-    _run(state, sink, f"{out_dir}/checkpoint")
-    return profile_view(sink.latest(spark))
+    parts = reduce_feed(spark, feed_dir, out_dir, reduce, files_per_trigger)
+    return profile_view(parts.groupBy("subid").agg(
+        F.sum("n").alias("n"), *[F.sum(f"s_{m}").alias(f"s_{m}") for m in MEASURES],
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")))
 
 
 def profile_view(state: DataFrame) -> DataFrame:
-    """The 17 lifetime columns from per-subscriber partial state."""
+    """The 17 lifetime columns from per-subscriber sums."""
     n = F.col("n")
     cols = ["subid", n.alias("duration"), n.alias("active_days"),
             F.try_divide(n.cast("double"), n.cast("double")).alias("active_pct")]
@@ -72,13 +65,14 @@ def profile_view(state: DataFrame) -> DataFrame:
 
 def subscriber_days(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """(subid, date, rows, active) per subscriber and day, maintained from the feed."""
-    stream = _event_time(read_feed(spark, feed_dir, files_per_trigger))
     active = F.coalesce(F.col("app_opens") != 0, F.lit(False)).cast("int")
-    state = stream.groupBy("subid", "date", "day_ts").agg(
-        F.count(F.lit(1)).alias("rows"), F.max(active).alias("active"))
-    sink = ChangelogSink(f"{out_dir}/changes", ["subid", "date"])
-    _run(state.drop("day_ts"), sink, f"{out_dir}/checkpoint")
-    return sink.latest(spark)
+
+    def reduce(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("subid", "date").agg(
+            F.count(F.lit(1)).alias("rows"), F.max(active).alias("active"))
+
+    return reduce_feed(spark, feed_dir, out_dir, reduce, files_per_trigger).groupBy("subid", "date").agg(
+        F.sum("rows").alias("rows"), F.max("active").alias("active"))
 
 
 def daily_active(days: DataFrame) -> DataFrame:

@@ -6,19 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
-from subsight.plans import bases, ingest, load_sql, upserts
+from subsight.operators import engagement
+from subsight.plans import bases, churn, ingest, load_sql, upserts
 from subsight.sources import csv_io, tables
-from subsight.sources.snapshots import SnapshotTable
 
 
 def test_intake_matches_sql_and_quarantines(spark, odd_dir, scratch):
-    out = ingest.engagement_intake_job(spark, odd_dir, out_dir=scratch)
+    out = ingest.engagement_intake_job(spark, odd_dir, out_dir=f"{scratch}/t")
     assert_matches(out, load_sql("subsight.plans.ingest", "clean_engagement"), odd_dir)
-    assert any(d.startswith("date=") for d in os.listdir(f"{scratch}/clean"))
-    first = out.count()
-    # A rerun replaces the output instead of adding a second copy.
-    again = ingest.engagement_intake_job(spark, odd_dir, out_dir=scratch)
-    assert again.count() == first
+    assert any(d.startswith("date=") for d in os.listdir(f"{scratch}/t/clean"))
+    # A rerun writes its own table; the earlier result stays readable.
+    again = ingest.engagement_intake_job(spark, odd_dir)
+    assert again.count() == out.count()
 
 
 def test_intake_reasons(spark):
@@ -39,12 +38,15 @@ def test_csv_round_trip_keeps_awkward_values(spark, scratch):
     # Made-up values chosen to stress CSV quoting, spacing and line breaks.
     rows = [(1, 'say "hi", ok', " lead", True, 1.0000000000000002),
             (2, "line\nbreak\r\nand, comma", "trail ", None, None),
-            (3, "", None, False, -0.0), (4, "عربي 😀", "", True, 1e-300)]
+            (3, "", None, False, -0.0), (4, "عربي 😀", "", True, 1e-300), (5, "\\N", "\\\\N", False, 2.0)]
     df = spark.createDataFrame(rows, "id long, text string, other string, flag boolean, x double") \
         .withColumn("ts", F.to_timestamp_ntz(F.lit("2024-02-29 13:14:15.123456")))
     csv_io.write_csv(df, f"{scratch}/t")
     back = csv_io.read_csv(spark, f"{scratch}/t", df.schema)
     assert csv_io.differences(df, back) == 0
+    assert sorted(df.select("text", "other").collect(), key=str) == sorted(
+        back.select("text", "other").collect(), key=str)
+    assert csv_io.differences(df, back.where("id > 1")) == 1
 
 
 def test_bases_csv_export(spark, odd_dir, scratch):
@@ -52,40 +54,52 @@ def test_bases_csv_export(spark, odd_dir, scratch):
     assert_matches(out, load_sql("subsight.plans.bases", "modelling_base"), odd_dir)
 
 
-def test_profile_upsert_final_equals_batch_job(spark, odd_dir, scratch):
-    out = upserts.engagement_profile_upsert(spark, odd_dir, batches_per_commit=97, table_path=scratch)
-    assert_matches(out, load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
-    commits = SnapshotTable(spark, scratch).last_commit()
-    rerun = upserts.engagement_profile_upsert(spark, odd_dir, batches_per_commit=97, table_path=scratch)
-    assert SnapshotTable(spark, scratch).last_commit() == commits
-    assert_matches(rerun, load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
+def test_two_results_on_one_base_can_be_joined(spark, small_dir):
+    matrix = churn.segmentation_feature_matrix(spark, small_dir)
+    indicators = churn.category_indicators(spark, small_dir)
+    again = churn.segmentation_feature_matrix(spark, small_dir)
+    assert matrix.join(indicators, "subid").count() == indicators.count() * matrix.count() / indicators.select(
+        "subid").distinct().count()
+    assert again.count() == matrix.count()
 
 
-def test_profile_upsert_restart_and_order(spark, odd_dir, scratch):
-    e = tables.engagement(spark, odd_dir).withColumn(
+def _delivered(spark, base_dir):
+    return tables.engagement(spark, base_dir).withColumn(
         "batch", F.date_format(F.to_date("ingested_at"), "yyyy-MM-dd"))
-    days = sorted(r.batch for r in e.select("batch").distinct().collect())
-    first = e.where(F.col("batch") <= days[len(days) // 2])
-    upserts.upsert_profile(spark, first, scratch, batches_per_commit=1000)
-    # A stopped run: a snapshot was written but never logged, so it must not count.
-    table = SnapshotTable(spark, scratch)
-    table.current().limit(3).write.mode("overwrite").parquet(f"{scratch}/snapshots/v={table.last_commit() + 1:09d}")
-    out = upserts.upsert_profile(spark, e, scratch, batches_per_commit=1000)
+
+
+def test_profile_upsert_equals_batch_job_after_each_batch(spark, odd_dir, scratch):
+    e = _delivered(spark, odd_dir)
+    out = upserts.upsert_profile(e, f"{scratch}/t")
+    assert_matches(out, load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
+    days = sorted(r.batch for r in e.select("batch").where("batch IS NOT NULL").distinct().collect())
+    for day in (days[0], days[len(days) // 2], days[-2]):
+        got = upserts.upsert_profile(e, f"{scratch}/t", upto=day)
+        want = engagement.profile_long(e.where(F.col("batch") <= day))
+        assert csv_io.differences(got, want) == 0
+
+
+def test_profile_upsert_restarts_and_sees_new_input(spark, odd_dir, scratch):
+    e = _delivered(spark, odd_dir)
+    middle = "2023-12-15"
+    upserts.upsert_profile(e.where(F.col("batch") <= middle), f"{scratch}/t")
+    out = upserts.upsert_profile(e, f"{scratch}/t")
     assert_matches(out, load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
+    rows = spark.read.parquet(f"{scratch}/t").count()
+    upserts.upsert_profile(e, f"{scratch}/t")
+    assert spark.read.parquet(f"{scratch}/t").count() == rows
 
 
 def test_status_upsert(spark, odd_dir, scratch):
-    out = upserts.subscriber_status_upsert(spark, odd_dir, batch_rows=500, batches_per_commit=7,
-                                           table_path=scratch)
-    assert_matches(out, load_sql("subsight.plans.upserts", "subscriber_status"), odd_dir)
-    again = upserts.subscriber_status_upsert(spark, odd_dir, batch_rows=500, batches_per_commit=7,
-                                             table_path=scratch)
-    assert_matches(again, load_sql("subsight.plans.upserts", "subscriber_status"), odd_dir)
+    for _ in range(2):
+        out = upserts.subscriber_status_upsert(spark, odd_dir, batch_rows=500, table_path=f"{scratch}/t")
+        assert_matches(out, load_sql("subsight.plans.upserts", "subscriber_status"), odd_dir)
 
 
 def test_late_older_period_does_not_replace(spark, scratch):
     rows = [(1, 2, 10), (1, 1, 20), (1, None, 30), (2, None, 5), (2, 0, 4), (1, 2, 10)]
     df = spark.createDataFrame(rows, "subid long, payment_period int, row_seq long")
     df = df.withColumn("batch", F.lpad(F.col("row_seq").cast("string"), 4, "0"))
-    out = {r.subid: r.row_seq for r in upserts.upsert_status(spark, df, scratch).collect()}
+    out = {r.subid: r.row_seq for r in upserts.upsert_status(df, f"{scratch}/t").collect()}
     assert out == {1: 10, 2: 4}
+    assert upserts.upsert_status(df, f"{scratch}/t", upto="0004").collect()[0].row_seq == 4

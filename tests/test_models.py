@@ -184,12 +184,29 @@ def test_tree_invariants(spark, logistic_rows):
     probs = {r.churn_probability for r in scores}
     assert all(0.0 <= p <= 1.0 for p in probs) and len(probs) <= 128
     from pyspark.ml.functions import vector_to_array
-    sizes = model.transform(train).groupBy(vector_to_array("leaf")[0]).count().collect()
-    assert all(r["count"] >= 50 for r in sizes)
+    placed = model.transform(train).select(
+        vector_to_array("leaf")[0].cast("int").alias("leaf"), "label", "prediction",
+        *[vector_to_array("features")[i].alias(f"x{i}") for i in range(5)])
     leaves = clf.tree_leaves(model.trees[0], [f"x{i}" for i in range(5)])
-    assert len(leaves) == len(sizes)
-    if len(leaves) > 1:
-        assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
+    assert len(leaves) > 1
+    for leaf, rule in leaves:
+        own = placed.where(F.col("leaf") == leaf)
+        n, share, predicted = own.agg(F.count("*"), F.avg("label"), F.max("prediction")).first()
+        assert n >= 50 and predicted == pytest.approx(share)
+        assert placed.where(rule).count() == n and own.where(rule).count() == n
+    assert sum(model.featureImportances.toArray()) == pytest.approx(1.0)
+
+
+def test_rare_churn_is_still_ranked(spark):
+    # No leaf has a churn majority, so only the leaves' shares tell subscribers apart.
+    rng = np.random.default_rng(4)
+    x = rng.random((3000, 4))
+    y = (rng.random(3000) < 0.02 + 0.4 * x[:, 0] * x[:, 1]).astype(int)
+    df = spark.createDataFrame([(i, int(y[i]), x[i].tolist()) for i in range(3000)],
+                               "subid long, label int, f array<double>").withColumn(
+        "features", array_to_vector("f"))
+    scores = clf.positive_probability(clf.tree_estimator().fit(df.where("subid < 2000")), df.where("subid >= 2000"))
+    assert of.classifier_metrics(scores).first().auc > 0.6
 
 
 def test_tree_leaves_parse():
