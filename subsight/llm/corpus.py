@@ -21,3 +21,9 @@ def small_table(spark: SparkSession, rows: list[dict], schema: str) -> DataFrame
     import json
     return spark.range(1, numPartitions=1).select(
         F.inline(F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")))
+
+
+def sample_of(rows: DataFrame, id_col: str, about: int) -> DataFrame:
+    """About ``about`` rows (all, if there are fewer), always the same ones for the same ids."""
+    total = max(1, rows.count())
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(total)) < about)
