@@ -19,7 +19,7 @@ from subsight.llm.corpus import read_table, sample_of, share_of_ids
 from subsight.llm.ftrl import Ftrl
 from subsight.llm.shingles import chunks, text_buffers, word_hashes
 
-SAMPLE = 16_000
+SAMPLE = 12_000
 # Documents seen in training, counting repeats: small samples are gone through more often.
 STEPS = 128_000
 # A word must occur in this many sampled documents to get a weight.
