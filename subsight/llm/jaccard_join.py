@@ -158,7 +158,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
     # A block meets every block of its group, itself included, in a task of their own.
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    meetings = rows.join(save_table(placed, "blocks"), "id").select("id", "text", "component", "block", met).select(
+    # The table of blocks grows with the corpus, so it is shuffled, not broadcast, at any size.
+    meetings = rows.hint("merge").join(save_table(placed, "blocks"), "id").select("id", "text", "component", "block", met).select(
         "id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = meetings.groupBy("component", "low", "high").applyInArrow(
         lambda t: _join_blocks(t, n, percent), "a bigint, b bigint")
