@@ -114,7 +114,7 @@ def thin_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float
 
     The first domain gets some room, so that its documents have rates of 1 or more and all stay.
     """
-    rates = mixing_rates(docs, labels, targets, id_col, text_col, room=1.1)
+    rates = mixing_rates(docs, labels, targets, id_col, text_col, room=1.5)
     draw = F.pmod(F.xxhash64(F.lit("draw"), id_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
     return rates.where(draw < F.col("_rate")).select(*docs.columns)
 
