@@ -24,9 +24,11 @@ from subsight.session import save_table
 # What labels say of a document, and the share of tokens each domain should get.
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
-SAMPLE = 5000
-FEATURES = 1 << 14
-MOST_STEPS, TOLERANCE = 60, 1e-3
+SAMPLE = 10000
+FEATURES = 1 << 16
+# The fit ends when no error exceeds the tolerance, or a step lessens the largest by under GAIN;
+# both are shares of all tokens wanted.
+MOST_STEPS, TOLERANCE, GAIN = 60, 1e-3, 2e-4
 
 
 def domain_of(labels: DataFrame) -> DataFrame:
@@ -40,6 +42,17 @@ def _words(text_col: str) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(F.col(text_col), F.lit(""))), r"\s+"), lambda w: w != "")
 
 
+def _shapes(text_col: str) -> Column:
+    """How a text's words are written: ``Aa,`` for any capitalised word before a comma.
+
+    Each starts with a line break, so none is taken for a word.
+    """
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    for letters, shape in ((r"\p{Lu}+", "A"), (r"\p{Ll}+", "a"), (r"\p{N}+", "0")):
+        text = F.regexp_replace(text, letters, shape)
+    return F.transform(F.array_distinct(F.split(text, r"\s+")), lambda w: F.concat(F.lit("\n"), w))
+
+
 def domain_probabilities(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          domains: int = len(DOMAINS), sample: int = SAMPLE) -> DataFrame:
     """All columns plus ``_tokens`` (words) and ``_chances``, one per domain, in thousandths.
@@ -48,16 +61,20 @@ def domain_probabilities(docs: DataFrame, labelled: DataFrame, id_col: str = "do
     fewer than two domains among them, every document belongs to the only, or first, one.
     """
     hashed = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True)
-    known = sample_of(docs.select(F.col(id_col).alias("doc_id"), _words(text_col).alias("_words")).join(
-        labelled, "doc_id"), "doc_id", sample)
+    features = F.concat(_words(text_col), _shapes(text_col))
+    known = sample_of(docs.select(F.col(id_col).alias("doc_id"), text_col).join(labelled, "doc_id"), "doc_id",
+                      sample).select("label", features.alias("_words"))
     known = save_table(hashed.transform(known).select("label", "_features"), "labelled_features")
     seen = sorted(r["label"] for r in known.select("label").distinct().collect())
-    words = docs.withColumn("_words", _words(text_col)).withColumn("_tokens", F.size("_words").cast("bigint"))
+    words = docs.withColumn("_tokens", F.size(_words(text_col)).cast("bigint")).withColumn("_words", features)
     if len(seen) < 2:
         only = int(seen[0]) if seen else 0
         return words.drop("_words").withColumn("_chances", F.lit([float(i == only) for i in range(domains)]))
+    # The sample fills one small file; every core takes a part of each training step.
+    spread = known.repartition(docs.sparkSession.sparkContext.defaultParallelism)
     model = LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
-                               predictionCol="_prediction", regParam=1e-3, maxIter=25, family="multinomial").fit(known)
+                               predictionCol="_prediction", regParam=1e-3, elasticNetParam=1.0, maxIter=30,
+                               family="multinomial").fit(spread)
     chances = vector_to_array("_probability")
     wanted = F.array(*[F.round(chances[i], 3) if i < int(seen[-1]) + 1 else F.lit(0.0) for i in range(domains)])
     return model.transform(hashed.transform(words)).withColumn("_chances", wanted).drop(
@@ -86,12 +103,13 @@ def fit_steps(documents: DataFrame, targets: dict[str, float], room: float = 1.0
     now = [x or 0.0 for x in groups.agg(*sums).first()]
     shares = list(targets.values())
     total = room * now[0] / shares[0]
-    wanted, steps = [total * s for s in shares], []
+    wanted, steps, largest = [total * s for s in shares], [], float("inf")
     while total and len(steps) < MOST_STEPS:
         reached = groups.agg(*[F.sum(F.col("tokens") * rate(F.col("_chances"), steps) * F.col("_chances")[i])
                                for i in domains]).first()
         errors = [r - w for r, w in zip(reached, wanted)]
-        if max(map(abs, errors)) <= TOLERANCE * total:
+        before, largest = largest, max(map(abs, errors))
+        if largest <= TOLERANCE * total or before - largest < GAIN * total:
             break
         steps.append([e / n if n else 0.0 for e, n in zip(errors, now)])
     return steps
@@ -114,9 +132,12 @@ def thin_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float
 
     The first domain gets some room, so that its documents have rates of 1 or more and all stay.
     """
-    rates = mixing_rates(docs, labels, targets, id_col, text_col, room=1.5)
+    # Numbered names cannot clash with those of the columns added on the way.
+    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
+    id_col, text_col = (numbered.columns[docs.columns.index(c)] for c in (id_col, text_col))
+    rates = mixing_rates(numbered, labels, targets, id_col, text_col, room=1.5)
     draw = F.pmod(F.xxhash64(F.lit("draw"), id_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return rates.where(draw < F.col("_rate")).select(*docs.columns)
+    return rates.where(draw < F.col("_rate")).select(*numbered.columns).toDF(*docs.columns)
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
