@@ -74,8 +74,8 @@ def tag_arms(base: DataFrame, experiment: Experiment, keep=()) -> DataFrame:
             .where(F.col("arm").isNotNull()))
 
 
-def ab_cohorts(base: DataFrame, experiments=None) -> DataFrame:
-    """Every base row once per experiment whose arm it falls in."""
+def ab_cohorts(base: DataFrame, experiments=None, keep=()) -> DataFrame:
+    """Every base row once per experiment whose arm it falls in, with the columns of ``keep``."""
     exps = [e() for e in (experiments or EXPERIMENTS)]
     # One scan of the base: each row carries an array of (experiment, arm,
     # converted) tags and is exploded once, instead of one scan per experiment.
@@ -85,9 +85,9 @@ def ab_cohorts(base: DataFrame, experiments=None) -> DataFrame:
         converted = F.when(arm == "A", e.converts_a.cast("int")).otherwise(e.converts_b.cast("int"))
         tags.append(F.struct(F.lit(e.name).alias("experiment"), arm.alias("arm"),
                              converted.alias("converted")))
-    exploded = base.select("subid", F.explode(F.array(*tags)).alias("t"))
+    exploded = base.select("subid", *keep, F.explode(F.array(*tags)).alias("t"))
     return (exploded.where(F.col("t.arm").isNotNull())
-            .select("t.experiment", "t.arm", "subid", "t.converted"))
+            .select("t.experiment", "t.arm", "subid", "t.converted", *keep))
 
 
 def decision(base: DataFrame, experiment: Experiment, z_alpha: float = Z_ALPHA) -> DataFrame:
@@ -193,3 +193,24 @@ def conversion_by_month(base: DataFrame, experiment: Experiment) -> DataFrame:
     agg = tagged.groupBy("month", "arm").agg(
         F.count(F.lit(1)).alias("n"), F.sum("converted").cast("bigint").alias("conversions"))
     return agg.withColumn("rate", F.col("conversions") / F.col("n"))
+
+
+COVARIATES = ("age", "weekly_consumption_hour", "num_weekly_services_utilized", "num_ideal_streaming_services",
+              "male_TF", "retarget_TF")
+
+
+def arm_balance(base: DataFrame, covariates=COVARIATES) -> DataFrame:
+    """Size, mean and standardised difference of the arms per experiment and covariate.
+
+    Flags count as 0 and 1, and missing values are left out. The difference is in units of the
+    arms' pooled standard deviation, and null where that is zero or unknown.
+    """
+    numbers = [F.col(c).cast("double").alias(c) for c in covariates]
+    long = ab_cohorts(base, keep=covariates).select("experiment", "arm", *numbers).unpivot(
+        ["experiment", "arm"], list(covariates), "covariate", "value")
+    a, b = (F.when(F.col("arm") == arm, F.col("value")) for arm in "AB")
+    stats = long.groupBy("experiment", "covariate").agg(
+        F.count(a).alias("n_a"), F.count(b).alias("n_b"), F.avg(a).alias("mean_a"), F.avg(b).alias("mean_b"),
+        F.sqrt((F.var_samp(a) + F.var_samp(b)) / 2).alias("spread"))
+    difference = (F.col("mean_b") - F.col("mean_a")) / F.nullif("spread", F.lit(0.0))
+    return stats.select("experiment", "covariate", "n_a", "n_b", "mean_a", "mean_b", difference.alias("std_diff"))

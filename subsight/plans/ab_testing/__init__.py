@@ -71,3 +71,8 @@ def ab_conversion_by_signup_month(spark: SparkSession, base_dir: str) -> DataFra
     """Trial-length conversion per sign-up month and arm, to check stability over time."""
     return ex.conversion_by_month(load_experiment_base(spark, base_dir),
                                   ex.trial_length_experiment())
+
+
+def experiment_arm_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Do the arms of each experiment hold comparable subscribers?"""
+    return ex.arm_balance(load_experiment_base(spark, base_dir))

@@ -17,6 +17,7 @@ from subsight.functions.columns import churn_label, uniform_draw
 from subsight.models import classifiers as clf
 from subsight.models import logistic as lr
 from subsight.operators import features as fx
+from subsight.operators.experiments import outcome_sizes
 from subsight.operators.offers import classifier_metrics
 from subsight.plans.bases import load_modelling_base, modelling_base_table
 from subsight.session import save_table
@@ -236,3 +237,14 @@ def trial_usage_churn(spark: SparkSession, base_dir: str) -> DataFrame:
     agg = labelled.groupBy("p0_active_days").agg(
         F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("label") == 1).alias("churners"))
     return agg.withColumn("churn_rate", F.col("churners") / F.col("subscribers"))
+
+
+def churn_class_balance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churned and retained subscribers in the modelling base."""
+    labelled = load_modelling_base(spark, base_dir).select(churn_label().alias("label"))
+    return labelled.groupBy("label").agg(F.count(F.lit(1)).alias("subscribers"))
+
+
+def churn_outcome_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-tab of trial completion, refund and revenue class, to check what counts as churn."""
+    return outcome_sizes(load_modelling_base(spark, base_dir))

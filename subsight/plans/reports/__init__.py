@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import year_month
@@ -149,3 +149,40 @@ def approx_engagement_quantiles(spark: SparkSession, base_dir: str,
                       F.col("q")[0].cast("bigint").alias("p50"),
                       F.col("q")[1].cast("bigint").alias("p90"),
                       F.col("q")[2].cast("bigint").alias("p99"))
+
+
+def subscriber_source_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tables know each subscriber, and whether their sign-up dates agree.
+
+    Every table is reduced to one row per subscriber before the joins, so a subscriber with very
+    many engagement rows costs no more than any other.
+    """
+    subs = tables.subscribers(spark, base_dir).groupBy("subid").agg(
+        F.min("account_creation_date").alias("created"), F.lit(True).alias("subscribed"))
+    service = tables.service_records(spark, base_dir).groupBy("subid").agg(
+        F.count_distinct("row_seq").alias("service_rows"),
+        F.min_by("account_creation_date", "row_seq").alias("served"))
+    engaged = tables.engagement(spark, base_dir).groupBy("subid").agg(F.count(F.lit(1)).alias("engagement_rows"))
+    known = subs.join(service, "subid", "full").join(engaged, "subid", "full")
+    return known.select(
+        "subid", F.col("subscribed").isNotNull().alias("in_subscribers"),
+        F.coalesce("service_rows", F.lit(0)).alias("service_rows"),
+        F.coalesce("engagement_rows", F.lit(0)).alias("engagement_rows"),
+        (F.col("subscribed").isNotNull() & F.col("service_rows").isNotNull()
+         & F.col("engagement_rows").isNotNull()).alias("in_modelling_base"),
+        (F.col("created") == F.col("served")).alias("creation_date_agrees"))
+
+
+def subscription_survival_curve(spark: SparkSession, base_dir: str, observed_until: str = "2024-07-31") -> DataFrame:
+    """Kaplan-Meier estimate per plan: the share still subscribed after each day with a cancellation."""
+    days = F.floor("creation_until_cancel_days")
+    so_far = F.datediff(F.lit(observed_until).cast("date"), F.to_date("account_creation_date"))
+    times = tables.subscribers(spark, base_dir).select(
+        "plan_type", F.coalesce(days, so_far).cast("bigint").alias("day"), days.isNotNull().alias("ended"))
+    # From here on there is one row per plan and day.
+    daily = times.where("day >= 0").groupBy("plan_type", "day").agg(
+        F.count(F.lit(1)).alias("leaving"), F.count_if("ended").alias("cancelled"))
+    plan = Window.partitionBy("plan_type")
+    at_risk = daily.withColumn("at_risk", F.sum("leaving").over(plan.orderBy(F.desc("day")))).where("cancelled > 0")
+    survival = F.product(1 - F.col("cancelled") / F.col("at_risk")).over(plan.orderBy("day"))
+    return at_risk.select("plan_type", "day", "at_risk", "cancelled", survival.alias("survival"))

@@ -22,6 +22,7 @@ CASES = [
     (ab.trial_refund_revenue_sizes, "outcome_sizes"),
     (ab.ab_conversion_by_signup_month, "conversion_by_month"),
     (ab.conversion_by_plan_channel, "conversion_by_plan_channel"),
+    (ab.experiment_arm_balance, "arm_balance"),
 ]
 
 

@@ -10,7 +10,8 @@ from subsight.plans import bases, churn, load_sql
 
 PKG = "subsight.plans.churn"
 CASES = [(churn.churn_labels, "churn_labels"), (churn.train_test_assignment, "split_assignment"),
-         (churn.rep_churn_summary, "rep_churn"), (churn.trial_usage_churn, "trial_usage_churn")]
+         (churn.rep_churn_summary, "rep_churn"), (churn.trial_usage_churn, "trial_usage_churn"),
+         (churn.churn_class_balance, "class_balance"), (churn.churn_outcome_sizes, "outcome_sizes")]
 
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[c[1] for c in CASES])

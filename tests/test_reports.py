@@ -23,6 +23,8 @@ CASES = [
     (rp.engagement_period_activity, "period_activity"),
     (rp.revenue_by_plan_month, "revenue_by_plan_month"),
     (rp.cohort_retention_matrix, "cohort_retention"),
+    (rp.subscriber_source_audit, "source_audit"),
+    (rp.subscription_survival_curve, "survival_curve"),
 ]
 
 
