@@ -9,7 +9,8 @@ exactly.
 Unrelated texts are all at a distance near one from each other and from any pivot, where the
 inequality rules nothing out. So documents are first grouped with those they could be near, by
 MinHash bands. These miss a pair that shares 85 % of its shingles once in a hundred million times,
-and one that shares 80 % three times in a million. Documents with equal sets are represented by one, and a very large group is joined in blocks, pair by pair.
+and one that shares 80 % three times in a million. Documents with equal sets are represented by
+one, and a very large group is joined in blocks, pair by pair.
 """
 
 from __future__ import annotations
