@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from subsight.operators import acquisition as acq
 from subsight.session import fresh_dir, save_table
@@ -56,3 +57,17 @@ def cac_clv(spark: SparkSession, base_dir: str, scores: DataFrame,
     per_sub = acq.subscriber_cac(tables.subscribers(spark, base_dir), cells)
     clv = acq.customer_lifetime_value(scores, tables.subscribers(spark, base_dir), per_sub)
     return save_table(clv, "clv", f"{root}/clv")
+
+
+def attribution_channel_spellings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of an acquisition channel, and the most frequent one, which it should have.
+
+    Spellings of a channel differ in case and in white space around them. Exact matching leaves
+    the rare ones out of acquisition cost.
+    """
+    spellings = tables.subscribers(spark, base_dir).where("attribution_technical IS NOT NULL").groupBy(
+        "attribution_technical").agg(F.count(F.lit(1)).alias("subscribers"))
+    same = F.lower(F.regexp_replace("attribution_technical", r"(?U)^\s+|\s+$", ""))
+    usual = Window.partitionBy(same).orderBy(F.desc("subscribers"), "attribution_technical")
+    named = spellings.withColumn("channel", F.first("attribution_technical").over(usual))
+    return named.withColumn("differs", F.col("attribution_technical") != F.col("channel"))
