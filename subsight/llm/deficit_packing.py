@@ -13,6 +13,7 @@ but the last is full.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,12 +36,18 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 
 @lru_cache(maxsize=1)
 def load_tokenizer(ranks_file: str):
-    """A byte-level BPE encoder from a file of base64 tokens and ranks."""
+    """A byte-level BPE encoder from a file of base64 tokens and ranks.
+
+    Tokens added to the vocabulary, which stand for themselves in a text, come from the JSON file of
+    the same name.
+    """
     import tiktoken
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as described:
+        added = {token["content"]: token["id"] for token in json.load(described)["added_tokens"]}
     return tiktoken.Encoding(os.path.basename(ranks_file), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=added)
 
 
 def _tokenize(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa.RecordBatch]:
@@ -50,7 +57,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], ranks_file: str) -> Iterator[pa
     for batch in batches:
         ids, starts, lengths = [], [], []
         for queue, text in zip(batch["queue"].to_pylist(), batch["text"]):
-            tokens = np.array(encoder.encode_ordinary(text.as_py() or "") + [END_ID], dtype)
+            tokens = np.array(encoder.encode(text.as_py() or "", allowed_special="all") + [END_ID], dtype)
             ids.append(tokens.tobytes())
             starts.append(filled.get(queue, 0))
             lengths.append(len(tokens))

@@ -21,7 +21,8 @@ TEXTS = ["the cat sat on the mat, didn't it? ", "Größe  \n\n\t 12345 — seño
 
 def _rows():
     rows = [(i, TEXTS[i % 5] * (i % 60), "big" if i % 3 == 0 else f"s{i % 7}") for i in range(600)]
-    return rows + [(700, None, None), (701, "", "big"), (702, TEXTS[0] * 3000, "s1"), (1, TEXTS[0], "s1")]
+    return rows + [(700, None, None), (701, "", "big"), (702, TEXTS[0] * 3000, "s1"),
+                   (703, "one <|endoftext|><|endoftext|> two<|endoftext|>", "s2"), (1, TEXTS[0], "s1")]
 
 
 @pytest.mark.parametrize("targets", [None, {"big": 0.5, "s1": 0.25, "s2": 0.25}])
