@@ -123,21 +123,34 @@ def _spanning(links: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
 
 
 def _join_blocks(table: pa.Table, n: int, percent: int) -> pa.Table:
-    ids = table["id"].to_numpy()
+    """Links enough to connect what belongs together, and per id (``b`` is null) its number of partners."""
+    ids, blocks, copies = (table[c].to_numpy() for c in ("id", "block", "copies"))
     region = Region(list(text_ngrams(table["text"].combine_chunks(), n)), percent)
     region.join(np.arange(len(ids)))
-    links = np.array(_spanning(region.links, len(ids)), np.int64).reshape(-1, 2)
-    return pa.table({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
+    # Overlapping regions find a link again.
+    links = np.unique(np.array(region.links, np.int64).reshape(-1, 2) @ np.array([len(ids), 1]))
+    a, b = links // len(ids), links % len(ids)
+    if table["low"][0] != table["high"][0]:  # links within a block are counted where it meets itself
+        across = blocks[a] != blocks[b]
+        a, b = a[across], b[across]
+    partners = np.zeros(len(ids), np.int64)
+    np.add.at(partners, a, copies[b])
+    np.add.at(partners, b, copies[a])
+    linked = np.flatnonzero(partners)
+    kept = np.array(_spanning(list(zip(a.tolist(), b.tolist())), len(ids)), np.int64).reshape(-1, 2)
+    return pa.table({"a": np.concatenate([ids[kept[:, 0]], ids[linked]]),
+                     "b": pa.array([*ids[kept[:, 1]].tolist(), *[None] * len(linked)], pa.int64()),
+                     "partners": np.concatenate([np.zeros(len(kept), np.int64), partners[linked]])})
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", n: int = 5,
                    percent: int = 80) -> DataFrame:
-    """(id, n_shingles, component_id) per row: documents linked directly or through others.
+    """(id, n_shingles, component_id, n_links) per row: documents linked directly or through others.
 
     Words are runs of anything but ASCII white space, with A-Z lower-cased. Two documents link when
     at least ``percent`` of all their distinct n-word shingles occur in both; a text of fewer words
     is one shingle, and one without words, or null, links with nothing. A component is named by
-    its smallest id. Ids are whole numbers, one text each: rows that repeat an id and text come
+    its smallest id; ``n_links`` counts the other rows that a document links with directly. Ids are whole numbers, one text each: rows that repeat an id and text come
     back as often, and a row without an id has no component but its own, null. Other columns are
     ignored; an empty table gives an empty result.
     """
@@ -146,7 +159,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         "id bigint, n_shingles bigint, print_a bigint, print_b bigint, bands array<bigint>")), "shingle_sets")
     alike = ["n_shingles", "print_a", "print_b"]
     classes = save_table(sets.where("n_shingles > 0 AND id IS NOT NULL").groupBy(*alike).agg(
-        F.min("id").alias("first_id"), F.any_value("bands").alias("bands")), "shingle_classes")
+        F.min("id").alias("first_id"), F.count("*").alias("copies"), F.any_value("bands").alias("bands")), "shingle_classes")
 
     cells = classes.select("first_id", F.posexplode("bands").alias("band", "value"))
     shared = save_table(cells.groupBy("band", "value").agg(
@@ -155,24 +168,31 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     blocks = F.ceil(F.col("docs") / BLOCK_DOCS).cast("int")
     sizes = save_table(groups.groupBy("component").agg(F.count("*").alias("docs")), "group_sizes")
-    placed = groups.join(sizes, "component").select(
-        "id", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
+    copies = classes.select(F.col("first_id").alias("id"), "copies")
+    placed = groups.join(sizes, "component").join(copies.hint("merge"), "id").select(
+        "id", "component", "copies", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
     # A block meets every block of its group, itself included, in a task of their own.
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     # The table of blocks grows with the corpus, so it is shuffled, not broadcast, at any size.
-    meetings = rows.hint("merge").join(save_table(placed, "blocks"), "id").select("id", "text", "component", "block", met).select(
-        "id", "text", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    links = meetings.groupBy("component", "low", "high").applyInArrow(
-        lambda t: _join_blocks(t, n, percent), "a bigint, b bigint")
-    linked = connected_components(links)
-
+    meetings = rows.hint("merge").join(save_table(placed, "blocks"), "id").select(
+        "id", "text", "component", "copies", "block", met).select(
+        "id", "text", "component", "copies", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    links = save_table(meetings.groupBy("component", "low", "high").applyInArrow(
+        lambda t: _join_blocks(t, n, percent), "a bigint, b bigint, partners bigint"), "links")
+    linked = connected_components(links.where("b IS NOT NULL").select("a", "b"))
+    partners = links.where("b IS NULL").groupBy(F.col("a").alias("id")).agg(F.sum("partners").alias("partners"))
+
+    # Whatever has a partner is linked, so both tables hold the same ids.
+    linked = linked.join(partners, "id")
     named = save_table(classes.join(linked, classes["first_id"] == linked["id"], "left").select(
-        *alike, F.coalesce("component", "first_id").alias("component_id")), "class_components")
+        *alike, F.coalesce("component", "first_id").alias("component_id"),
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")), "class_components")
     return sets.join(named, alike, "left").select(
         F.col("id").alias(id_col), "n_shingles",
-        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"))
+        F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
+        F.when(F.col("id").isNotNull() & F.col("n_links").isNotNull(), F.col("n_links")).otherwise(0).alias("n_links"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's group of texts that share 85 % of their four-word shingles."""
+    """Every document's group of texts that share 85 % of their four-word shingles, and its direct links."""
     return similar_groups(read_table(spark, tables_dir, "documents"), n=4, percent=85)

@@ -14,7 +14,7 @@ def _brute(rows, n, percent):
     for i, t in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets[i] = {tuple(words[k:k + n]) for k in range(max(1, len(words) - n + 1))} if words else set()
-    root = {i: i for i in sets}
+    root, links = {i: i for i in sets}, dict.fromkeys(sets, 0)
 
     def top(x):
         while root[x] != x:
@@ -26,9 +26,10 @@ def _brute(rows, n, percent):
         for b in ids[k + 1:]:
             shared = len(sets[a] & sets[b])
             if shared and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
+                links[a], links[b] = links[a] + 1, links[b] + 1
                 x, y = sorted((top(a), top(b)))
                 root[y] = x
-    return {(i, len(sets[i]), top(i)) for i in ids}
+    return {(i, len(sets[i]), top(i), links[i]) for i in ids}
 
 
 def _rows():
@@ -58,7 +59,7 @@ def test_matches_comparing_all_pairs(spark, monkeypatch, n, percent, block):
 
 def test_empty_table_and_missing_ids(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
-    assert sorted(map(tuple, jj.similar_groups(df).collect()), key=str) == [(3, 2, 3), (3, 2, 3), (None, 2, None)]
+    assert sorted(map(tuple, jj.similar_groups(df).collect()), key=str) == [(3, 2, 3, 1), (3, 2, 3, 1), (None, 2, None, 0)]
     assert jj.similar_groups(df.limit(0)).count() == 0
 
 
