@@ -18,10 +18,20 @@ from subsight.llm.corpus import read_table
 from subsight.session import save_table
 
 
+# A text's language counts as known if the prediction is more likely right than wrong.
+LEAST_SCORE = 0.5
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: those without a letter."""
-    identified = language_id.identify(docs, language_id.train(docs))
-    return identified.where(F.col("lang_pred") != language_id.UNKNOWN).select(*docs.columns)
+    """Drop documents without a letter, and those whose predicted language is more likely wrong than right.
+
+    Where no document has a language label there is nothing to learn from, and every text with a
+    letter stays.
+    """
+    model = language_id.train(docs)
+    if not model.labels:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language_id.identify(docs, model).where(F.col("score") >= LEAST_SCORE).select(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
