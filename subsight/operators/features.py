@@ -1,22 +1,25 @@
 """Model inputs from the modelling base: labels, splits, screens and feature matrices.
 
 Feature preparation is fit-then-transform. Two small jobs learn what depends
-on the data (null counts per column and the category levels); the matrix
-itself is then a pure projection of the base, so building it adds no
-shuffle. The same feature list yields the long (subid, feature, value) form
-and the vector column the models train on.
+on the data (null counts per column and the category levels). Levels are rows
+of a table, not expressions of a plan, so a column may have any number of them:
+the long (subid, feature, value) form joins them, and the vectors that models
+train on hold one entry per category column, whatever the number of levels.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from subsight.functions.columns import churn_label, uniform_draw
 from subsight.operators.profiling import null_counts
+from subsight.session import save_table
 
 # Columns the original analysis dropped before any modelling: dates, money and
 # billing details, tenure outcomes and free-text or location fields.
@@ -76,86 +79,77 @@ def sparse_columns(df: DataFrame, limit: float = SPARSE_LIMIT) -> list:
     return [r.column_name for r in sparse_screen(df, limit).where("dropped").collect()]
 
 
-def category_levels(df: DataFrame, columns) -> dict:
-    """Distinct values of each category column (null read as '0'), sorted.
+def _level(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("0"))
 
-    Every value counts, however many there are. They come to the driver because they are the
-    layout of the feature matrix: one column per level.
+
+def _category_values(df: DataFrame, columns, *keep: str) -> DataFrame:
+    """(keep..., column_name, level): the value of each row in each category column."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), _level(c).alias("level")) for c in columns])
+    return df.select(*keep, F.inline(pairs))
+
+
+def category_levels(df: DataFrame, columns) -> DataFrame:
+    """(column_name, level): the distinct values of each category column, null read as '0'."""
+    return save_table(_category_values(df, [c for c in columns if c in df.columns]).distinct(), "category_levels")
+
+
+def indicators_long(df: DataFrame, levels: DataFrame, columns) -> DataFrame:
+    """(subid, column_name, level, indicator) for every subid and observed level.
+
+    The levels are joined by column name: Spark sends them to all rows if their table is small.
     """
-    columns = [c for c in columns if c in df.columns]
-    out = {c: [] for c in columns}
-    if columns:
-        pairs = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     F.coalesce(F.col(c).cast("string"), F.lit("0")).alias("level"))
-            for c in columns])).alias("p")
-        for r in df.select(pairs).select("p.*").distinct().toLocalIterator():
-            out[r.column_name].append(r.level)
-    return {c: sorted(v) for c, v in out.items()}
-
-
-def indicators_long(df: DataFrame, levels: dict) -> DataFrame:
-    """(subid, column_name, level, indicator) for every subid and observed level."""
-    items = []
-    for c, values in levels.items():
-        value = F.coalesce(F.col(c).cast("string"), F.lit("0"))
-        for v in values:
-            items.append(F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("level"),
-                                  (value == F.lit(v)).cast("int").alias("indicator")))
-    return df.select("subid", F.explode(F.array(*items)).alias("p")).select(
-        "subid", "p.column_name", "p.level", "p.indicator")
-
-
-@dataclass
+    values = _category_values(df, columns, "subid").withColumnRenamed("level", "value")
+    return values.join(levels, "column_name").select(
+        "subid", "column_name", "level", (F.col("value") == F.col("level")).cast("int").alias("indicator"))
+
+
 class FeatureSpec:
-    """Learned feature layout: names in order and the expressions that compute them."""
-    names: list
-    exprs: list
+    """Learned feature layout: the numeric columns, then one indicator per level of each category column."""
+
+    def __init__(self, df: DataFrame, categories):
+        self.categories = [c for c in df.columns if c in categories]
+        self.numbers = [f.name for f in df.schema if f.name not in (*NOT_FEATURES, *categories)
+                        and isinstance(f.dataType, (BooleanType, NumericType))]
+        self.levels = category_levels(df, self.categories)
+
+    @cached_property
+    def labels(self) -> list:
+        """Sorted levels per category column, each after an underscore, as the encoder takes no empty names."""
+        found = {c: [] for c in self.categories}
+        for r in self.levels.toLocalIterator():
+            found[r.column_name].append(f"_{r.level}")
+        return [sorted(found[c]) for c in self.categories]
+
+    @cached_property
+    def names(self) -> list:
+        """Feature names in the order of the vectors."""
+        return self.numbers + [c + v for c, vs in zip(self.categories, self.labels) for v in vs]
+
+    def _number(self, name: str) -> Column:
+        return F.coalesce(F.col(name).cast("double"), F.lit(0.0))
 
     def long(self, df: DataFrame) -> DataFrame:
         """(subid, feature, value) rows, one per subscriber and feature."""
-        items = [F.struct(F.lit(n).alias("feature"), e.cast("double").alias("value"))
-                 for n, e in zip(self.names, self.exprs)]
-        return df.select("subid", F.explode(F.array(*items)).alias("p")).select(
-            "subid", "p.feature", "p.value")
-
-    def array(self, df: DataFrame, keep=("subid",), output: str = "features") -> DataFrame:
-        """``keep`` columns plus the features as one array<double> column."""
-        return df.select(*keep, F.array(*[e.cast("double") for e in self.exprs]).alias(output))
-
-    def vector(self, df: DataFrame, keep=("subid",), output: str = "features") -> DataFrame:
-        """``keep`` columns plus a dense ML vector of the features."""
-        from pyspark.ml.functions import array_to_vector
-        arr = F.array(*[e.cast("double") for e in self.exprs])
-        return df.select(*keep, array_to_vector(arr).alias(output))
-
-
-def _numeric_expr(df: DataFrame, name: str) -> Column | None:
-    dtype = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dtype, BooleanType):
-        return F.coalesce(c.cast("double"), F.lit(0.0))
-    if isinstance(dtype, NumericType):
-        return F.coalesce(c.cast("double"), F.lit(0.0))
-    return None
-
-
-def _build(df: DataFrame, categories, levels: dict) -> FeatureSpec:
-    names, exprs = [], []
-    for name in df.columns:
-        if name in NOT_FEATURES:
-            continue
-        if name in categories:
-            value = F.coalesce(F.col(name).cast("string"), F.lit("0"))
-            for v in levels.get(name, []):
-                names.append(f"{name}_{v}")
-                exprs.append((value == F.lit(v)).cast("double"))
-            continue
-        e = _numeric_expr(df, name)
-        if e is not None:
-            names.append(name)
-            exprs.append(e)
-    return FeatureSpec(names, exprs)
+        numbers = F.array(*[F.struct(F.lit(n).alias("feature"), self._number(n).alias("value")) for n in self.numbers])
+        indicators = indicators_long(df, self.levels, self.categories).select(
+            "subid", F.concat("column_name", F.lit("_"), "level").alias("feature"),
+            F.col("indicator").cast("double").alias("value"))
+        return df.select("subid", F.inline(numbers)).unionByName(indicators)
+
+    def vector(self, df: DataFrame, keep=("subid",)) -> DataFrame:
+        """``keep`` columns plus the features as an ML vector; a level that was not learned is all zeros."""
+        codes, flags = ([f"{kind}_{i}" for i in range(len(self.categories))] for kind in ("code", "flag"))
+        rows = df.select(
+            F.struct(*keep).alias("kept"), array_to_vector(F.array(*map(self._number, self.numbers))).alias("numbers"),
+            *[F.concat(F.lit("_"), _level(c)).alias(f"level_{i}") for i, c in enumerate(self.categories)])
+        for i, (labels, code) in enumerate(zip(self.labels, codes)):
+            rows = StringIndexerModel.from_labels(labels, f"level_{i}", code, handleInvalid="keep").transform(rows)
+        if codes:
+            # Unknown levels have the last index, which the encoder drops.
+            rows = OneHotEncoder(inputCols=codes, outputCols=flags, dropLast=True).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=["numbers", *flags], outputCol="features").transform(rows)
+        return rows.select("kept.*", "features")
 
 
 def segmentation_prepared(base: DataFrame, limit: float = SPARSE_LIMIT) -> DataFrame:
@@ -168,8 +162,7 @@ def segmentation_prepared(base: DataFrame, limit: float = SPARSE_LIMIT) -> DataF
 def segmentation_features(base: DataFrame, limit: float = SPARSE_LIMIT) -> tuple:
     """(prepared frame, FeatureSpec) for k-means: unscaled, categories one-hot, nulls 0."""
     kept = segmentation_prepared(base, limit)
-    levels = category_levels(kept, SEGMENT_CATEGORIES)
-    return kept, _build(kept, SEGMENT_CATEGORIES, levels)
+    return kept, FeatureSpec(kept, SEGMENT_CATEGORIES)
 
 
 def churn_prepared(base: DataFrame, limit: float = SPARSE_LIMIT) -> DataFrame:
@@ -184,5 +177,4 @@ def churn_prepared(base: DataFrame, limit: float = SPARSE_LIMIT) -> DataFrame:
 def churn_features(base: DataFrame, limit: float = SPARSE_LIMIT) -> tuple:
     """(prepared frame, FeatureSpec) for the churn models; subid is not a feature."""
     kept = churn_prepared(base, limit)
-    levels = category_levels(kept, CHURN_CATEGORIES)
-    return kept, _build(kept, CHURN_CATEGORIES, levels)
+    return kept, FeatureSpec(kept, CHURN_CATEGORIES)

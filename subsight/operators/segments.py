@@ -2,27 +2,26 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import churn_label
 
 
-def centroids(prepared: DataFrame, spec, clusters: DataFrame) -> DataFrame:
+def centroids(vectors: DataFrame, names: list, clusters: DataFrame) -> DataFrame:
     """(cluster, feature, mean, size): the mean of every feature in every cluster.
 
-    One aggregation over the wide rows (one shuffle of per-cluster partial
-    sums), turned into long form afterwards, instead of aggregating the long
-    matrix that has one row per subscriber and feature.
+    ``vectors`` has a subid and its features, named by ``names``. One vector of sums per cluster
+    is aggregated and turned into long form afterwards, instead of aggregating the long matrix
+    that has one row per subscriber and feature.
     """
-    joined = prepared.join(clusters.select("subid", "cluster"), "subid", "inner")
-    aggs = [F.avg(e).alias(f"f{i}") for i, e in enumerate(spec.exprs)]
-    wide = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), *aggs)
-    items = [F.struct(F.lit(n).alias("feature"), F.col(f"f{i}").alias("mean"))
-             for i, n in enumerate(spec.names)]
-    return wide.select(F.col("cluster").cast("int").alias("cluster"),
-                       F.explode(F.array(*items)).alias("p"), "size").select(
-        "cluster", "p.feature", "p.mean", "size")
+    joined = vectors.select("subid", "features").join(clusters.select("subid", "cluster"), "subid", "inner")
+    sums = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), Summarizer.sum(F.col("features")).alias("sums"))
+    named = vectors.sparkSession.createDataFrame(list(enumerate(names)), "pos int, feature string")
+    return sums.select(F.col("cluster").cast("int").alias("cluster"), "size", F.posexplode(vector_to_array("sums"))).join(
+        named, "pos").select("cluster", "feature", (F.col("col") / F.col("size")).alias("mean"), "size")
 
 
 def distinguishing_features(centroids_long: DataFrame, clusters=(0, 1, 2),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +46,7 @@ def sparse_column_screen(spark: SparkSession, base_dir: str, limit: float = fx.S
 def category_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-hot indicators of the category columns, one row per subscriber and level."""
     base = modelling_base_table(spark, base_dir)
-    return fx.indicators_long(base, fx.category_levels(base, fx.SEGMENT_CATEGORIES))
+    return fx.indicators_long(base, fx.category_levels(base, fx.SEGMENT_CATEGORIES), fx.SEGMENT_CATEGORIES)
 
 
 def segmentation_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def churn_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_rows(spark: SparkSession, base_dir: str) -> tuple:
-    """(persisted frame of subid, label, split, fold, features array; FeatureSpec)."""
+    """(persisted frame of subid, label, split, fold and features vector; FeatureSpec)."""
     base = modelling_base_table(spark, base_dir)
     u = uniform_draw("split", "subid")
     with_meta = base.withColumns({
@@ -71,13 +71,12 @@ def churn_rows(spark: SparkSession, base_dir: str) -> tuple:
         "fold": F.floor(F.lit(FOLDS) * uniform_draw("fold", "subid")).cast("int"),
     })
     kept, spec = fx.churn_features(with_meta)
-    rows = clf.persisted(spec.array(kept, keep=("subid", "label", "split", "fold")))
-    return rows, spec
+    return clf.persisted(spec.vector(kept, keep=("subid", "label", "split", "fold"))), spec
 
 
-def as_vectors(rows: DataFrame) -> DataFrame:
-    """The same rows with ``features`` as an ML vector, as MLlib estimators expect."""
-    return rows.withColumn("features", array_to_vector("features"))
+def as_arrays(rows: DataFrame) -> DataFrame:
+    """The same rows with ``features`` as an array, as the logistic solver expects."""
+    return rows.withColumn("features", vector_to_array("features"))
 
 
 def _splits(rows):
@@ -88,7 +87,7 @@ def churn_scoring_job(spark: SparkSession, base_dir: str, depth: int = clf.DEFAU
                       out_dir: str | None = None) -> DataFrame:
     """Fit the churn tree on the training split; write and return held-out scores."""
     rows, _ = churn_rows(spark, base_dir)
-    train, test = _splits(as_vectors(rows))
+    train, test = _splits(rows)
     model = clf.tree_estimator(depth=depth).fit(train)
     scores = save_table(clf.positive_probability(model, test), "churn_scores", out_dir)
     rows.unpersist()
@@ -96,14 +95,14 @@ def churn_scoring_job(spark: SparkSession, base_dir: str, depth: int = clf.DEFAU
 
 
 def _logistic_scores(rows, weights):
-    test = rows.where(F.col("split") == "test")
+    test = as_arrays(rows.where(F.col("split") == "test"))
     return test.select("subid", "label", lr.probability(weights).alias("churn_probability"))
 
 
 def churn_logistic_scores(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
     """Held-out churn probabilities from the exact L2 logistic optimum on the training split."""
     rows, spec = churn_rows(spark, base_dir)
-    weights = lr.fit_many(rows, [lr.Task(c, "train")], len(spec.names))[0]
+    weights = lr.fit_many(as_arrays(rows), [lr.Task(c, "train")], len(spec.names))[0]
     scores = save_table(_logistic_scores(rows, weights), "churn_logistic_scores")
     rows.unpersist()
     return scores
@@ -112,7 +111,7 @@ def churn_logistic_scores(spark: SparkSession, base_dir: str, c: float = 1.0) ->
 def logistic_coefficients(spark: SparkSession, base_dir: str, c: float = 1.0) -> DataFrame:
     """Every weight of the chosen logistic model, named, plus the intercept."""
     rows, spec = churn_rows(spark, base_dir)
-    weights = lr.fit_many(rows, [lr.Task(c, "train")], len(spec.names))[0]
+    weights = lr.fit_many(as_arrays(rows), [lr.Task(c, "train")], len(spec.names))[0]
     out = list(zip(spec.names, [float(v) for v in weights[:-1]]))
     out.append(("intercept", float(weights[-1])))
     rows.unpersist()
@@ -135,8 +134,8 @@ def logistic_regularisation_sweep(spark: SparkSession, base_dir: str, cs=LOGISTI
         tasks.append(lr.Task(float(c), "train"))
         for part in ("train", "test"):
             tasks += [lr.Task(float(c), part, k) for k in range(FOLDS)]
-    weights = lr.fit_many(rows, tasks, len(spec.names))
-    acc = lr.held_out_accuracy(rows, tasks, weights)
+    weights = lr.fit_many(as_arrays(rows), tasks, len(spec.names))
+    acc = lr.held_out_accuracy(as_arrays(rows), tasks, weights)
     out = []
     for c in cs:
         idx = {(t.split, t.left_out_fold): i for i, t in enumerate(tasks) if t.c == float(c)}
@@ -163,11 +162,8 @@ def _evaluate(rows, make_model):
 def tree_depth_sweep(spark: SparkSession, base_dir: str, depths=TREE_DEPTHS, seed: int = 0) -> DataFrame:
     """Hold-out metrics and cross-validated accuracy for each tree depth."""
     rows, _ = churn_rows(spark, base_dir)
-    vectors = as_vectors(rows)
-
     def one(d):
-        m, cv_tr, cv_te = _evaluate(vectors,
-                                    lambda rows: clf.tree_estimator(depth=d, seed=seed).fit(rows))
+        m, cv_tr, cv_te = _evaluate(rows, lambda part: clf.tree_estimator(depth=d, seed=seed).fit(part))
         return (int(d), *m, cv_tr, cv_te)
 
     with ThreadPoolExecutor(max_workers=len(depths)) as pool:
@@ -180,7 +176,7 @@ def tree_feature_importances(spark: SparkSession, base_dir: str, top: int = 20,
                              depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
     """The ``top`` most important features of the chosen churn tree."""
     rows, spec = churn_rows(spark, base_dir)
-    train, _ = _splits(as_vectors(rows))
+    train, _ = _splits(rows)
     model = clf.tree_estimator(depth=depth).fit(train)
     pairs = sorted(zip(spec.names, [float(v) for v in model.featureImportances.toArray()]),
                    key=lambda p: (-p[1], p[0]))[:top]
@@ -192,7 +188,7 @@ def tree_feature_importances(spark: SparkSession, base_dir: str, top: int = 20,
 def tree_leaf_rules(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
     """One row per leaf of the chosen tree: rule, training rows and churn share."""
     rows, spec = churn_rows(spark, base_dir)
-    train, _ = _splits(as_vectors(rows))
+    train, _ = _splits(rows)
     model = clf.tree_estimator(depth=depth).setLeafCol("leaf").fit(train)
     rules = spark.createDataFrame(clf.tree_leaves(model.trees[0], spec.names),
                                   "leaf int, rule string")
@@ -211,7 +207,7 @@ def tree_leaf_rules(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT
 def churn_cross_validation(spark: SparkSession, base_dir: str, depth: int = clf.DEFAULT_DEPTH) -> DataFrame:
     """Five-fold accuracy of the chosen tree, within the training rows and within the test rows."""
     rows, _ = churn_rows(spark, base_dir)
-    train, test = _splits(as_vectors(rows))
+    train, test = _splits(rows)
 
     def make(part):
         return clf.tree_estimator(depth=depth).fit(part)

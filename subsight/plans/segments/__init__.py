@@ -17,10 +17,9 @@ SEGMENTS = 3
 
 
 def segmentation_vectors(spark: SparkSession, base: DataFrame) -> tuple:
-    """(prepared frame, FeatureSpec, persisted vectors with subid and appopen_count)."""
+    """(FeatureSpec, persisted vectors with subid and appopen_count)."""
     kept, spec = fx.segmentation_features(base)
-    vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))
-    return kept, spec, vectors
+    return spec, persisted(spec.vector(kept, keep=("subid", "appopen_count")))
 
 
 def segmentation_job(spark: SparkSession, base_dir: str, k: int = SEGMENTS, starts: int = km.STARTS,
@@ -28,12 +27,12 @@ def segmentation_job(spark: SparkSession, base_dir: str, k: int = SEGMENTS, star
     """Fit k-means (best of ``starts``), write segments and centroids, return segments."""
     root = out_dir or fresh_dir(spark, "segmentation")
     base = modelling_base_table(spark, base_dir)
-    kept, spec, vectors = segmentation_vectors(spark, base)
+    spec, vectors = segmentation_vectors(spark, base)
     model, _ = km.best_of_starts(vectors, k, starts)
     assigned = model.transform(vectors).select("subid", F.col("cluster").cast("int"), "appopen_count")
     named = km.name_segments(assigned).select("subid", "cluster", "segment")
     segments = save_table(named, "segments", f"{root}/segments")
-    save_table(seg.centroids(kept, spec, segments), "centroids", f"{root}/centroids")
+    save_table(seg.centroids(vectors, spec.names, segments), "centroids", f"{root}/centroids")
     model.write().save(f"{root}/model")
     vectors.unpersist()
     return segments
@@ -43,7 +42,7 @@ def kmeans_elbow_costs(spark: SparkSession, base_dir: str, ks=range(1, 21),
                        starts: int = km.STARTS) -> DataFrame:
     """Within-cluster sum of squares for each k, to choose the number of segments."""
     base = modelling_base_table(spark, base_dir)
-    _, _, vectors = segmentation_vectors(spark, base)
+    _, vectors = segmentation_vectors(spark, base)
     costs = km.elbow(vectors, ks, starts)
     vectors.unpersist()
     return spark.createDataFrame([(int(k), float(c)) for k, c in costs], "k int, wcss double")
@@ -52,7 +51,7 @@ def kmeans_elbow_costs(spark: SparkSession, base_dir: str, ks=range(1, 21),
 def segment_centroids(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
     """Mean of every segmentation feature in every cluster of ``clusters`` (subid, cluster)."""
     kept, spec = fx.segmentation_features(modelling_base_table(spark, base_dir))
-    return seg.centroids(kept, spec, clusters)
+    return seg.centroids(spec.vector(kept), spec.names, clusters)
 
 
 def segment_distinguishing_features(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
@@ -69,15 +68,15 @@ def segment_assignment_new(spark: SparkSession, base_dir: str, k: int = SEGMENTS
                            starts: int = km.STARTS) -> DataFrame:
     """Assign the latest sign-up month's subscribers to segments fitted on earlier ones.
 
-    Everything learned from data (sparse columns, category levels, centroids,
+    Subscribers without a sign-up date count as earlier ones. Everything learned from data (sparse columns, category levels, centroids,
     segment names) comes from the earlier subscribers only; the newcomers are
     scored with the saved model and feature layout, without refitting.
     """
     base = modelling_base_table(spark, base_dir)
     month = F.date_trunc("month", F.col("account_creation_date"))
     latest = base.agg(F.max(month)).scalar()
-    earlier = base.where(month < latest)
-    newcomers = base.where(month >= latest)
+    new = F.coalesce(month >= F.lit(latest), F.lit(False))
+    earlier, newcomers = base.where(~new), base.where(new)
     kept, spec = fx.segmentation_features(earlier)
     vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))
     model, _ = km.best_of_starts(vectors, k, starts)

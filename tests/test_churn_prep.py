@@ -35,11 +35,11 @@ def test_sparse_limit_is_exclusive(spark):
 def test_feature_matrices(spark, odd_dir):
     base = bases.load_modelling_base(spark, odd_dir)
     levels = fx.category_levels(base, fx.SEGMENT_CATEGORIES)
-    ind = fx.indicators_long(base, levels)
+    ind = fx.indicators_long(base, levels, fx.SEGMENT_CATEGORIES)
     per = ind.groupBy("subid", "column_name").agg(F.sum("indicator").alias("s"))
     assert per.where(F.col("s") != 1).count() == 0
     n = base.count()
-    assert ind.count() == n * sum(len(v) for v in levels.values())
+    assert ind.count() == n * levels.count()
     kept, spec = fx.churn_features(base)
     assert "subid" not in spec.names and "row_seq" not in spec.names
     assert not any(n_.startswith(("revenue_cat", "paid_TF", "trial_completed_TF")) for n_ in spec.names)
@@ -50,3 +50,24 @@ def test_feature_matrices(spark, odd_dir):
     kept_s, spec_s = fx.segmentation_features(base)
     assert not any("avg" in n_ for n_ in spec_s.names)
     assert "intended_use_0" in spec_s.names or base.where(F.col("intended_use").isNull()).count() == 0
+    # Vectors and the long form agree, and a level that was not learned encodes as zeros.
+    values = {(r.subid, r.feature): r.value for r in long.collect()}
+    for r in spec.vector(kept).collect():
+        assert [values[r.subid, n_] for n_ in spec.names] == r.features.toArray().tolist()
+    unseen = spec.vector(kept.limit(1).withColumn("plan_type", F.lit("a new plan"))).first().features.toArray()
+    assert not any(v for n_, v in zip(spec.names, unseen) if n_.startswith("plan_type_"))
+
+
+def test_ten_thousand_category_levels(spark):
+    columns = ["plan_type", "op_sys", "start_month", "end_month", "intended_use"]
+    df = spark.range(2000).select(F.col("id").alias("subid"), F.lit(1.5).alias("usage"), *[
+        F.concat(F.lit(c[:2]), "id").alias(c) for c in columns])
+    levels = fx.category_levels(df, columns)
+    total = fx.indicators_long(df, levels, columns).agg(F.count("*"), F.sum("indicator")).first()
+    assert tuple(total) == (2000 * 10_000, 10_000)
+    spec = fx.FeatureSpec(df, columns)
+    assert len(spec.names) == 10_001
+    row = spec.vector(df.where("subid = 7")).first()
+    on = {spec.names[i]: v for i, v in zip(row.features.indices, row.features.values)}
+    assert on == {"usage": 1.5, **{f"{c}_{c[:2]}7": 1.0 for c in columns}}
+    assert spec.long(df).where("value <> 0").count() == 2000 * 6
