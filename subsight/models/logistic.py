@@ -58,9 +58,12 @@ def _design(pdf: pd.DataFrame) -> np.ndarray:
     return np.hstack([x, np.ones((len(pdf), 1))])
 
 
-def _partials(rows: DataFrame, tasks: list, weights: np.ndarray, dim: int) -> np.ndarray:
-    """Summed [loss, gradient, Hessian] of every task at ``weights`` (one Spark job)."""
-    k = len(tasks)
+def _partials(rows: DataFrame, tasks: list, weights: np.ndarray, dim: int) -> tuple:
+    """Summed [loss, gradient, Hessian] of every task at ``weights`` (one Spark job).
+
+    Hessians are symmetric, so only their upper halves are shuffled.
+    """
+    k, half = len(tasks), np.triu_indices(dim)
     groups = max(1, round(rows.rdd.getNumPartitions() ** 0.5))
 
     def per_partition(batches):
@@ -83,29 +86,29 @@ def _partials(rows: DataFrame, tasks: list, weights: np.ndarray, dim: int) -> np
                 hess[i] += (am * (p * (1.0 - p))[:, None]).T @ am
         group = TaskContext.get().partitionId() % groups
         yield pd.DataFrame({"part": group, "model": range(k),
-                            "v": [np.r_[loss[i], grad[i], hess[i].ravel()] for i in range(k)]})
+                            "v": [np.r_[loss[i], grad[i], hess[i][half]] for i in range(k)]})
 
     parts = rows.select("label", "split", "fold", "features").mapInPandas(
         per_partition, "part int, model int, v array<double>")
     summed = (parts.groupBy("part", "model").agg(Summarizer.sum(array_to_vector("v")).alias("s"))
               .groupBy("model").agg(Summarizer.sum(F.col("s")).alias("s")))
-    out = np.zeros((k, 1 + dim + dim * dim))
+    loss, grad, hess = np.zeros(k), np.zeros((k, dim)), np.zeros((k, dim, dim))
     for r in summed.collect():
-        out[r["model"]] = r["s"].toArray()
-    return out
+        i, total = r["model"], r["s"].toArray()
+        loss[i], grad[i] = total[0], total[1:1 + dim]
+        hess[i][half] = total[1 + dim:]
+        hess[i].T[half] = total[1 + dim:]
+    return loss, grad, hess
 
 
-def _penalised(tasks, weights, raw, dim):
-    k = len(tasks)
-    loss = raw[:, 0].copy()
-    grad = raw[:, 1:1 + dim].copy()
-    hess = raw[:, 1 + dim:].reshape(k, dim, dim).copy()
+def _penalised(tasks, weights, sums):
+    """Add each model's penalty to the sums over its rows."""
+    loss, grad, hess = sums
     for i, t in enumerate(tasks):
-        w = weights[i].copy()
-        w[-1] = 0.0
+        w = np.r_[weights[i][:-1], 0.0]
         loss[i] += float(w @ w) / (2.0 * t.c)
         grad[i] += w / t.c
-        hess[i] += np.diag(np.r_[np.full(dim - 1, 1.0 / t.c), 0.0])
+        hess[i] += np.diag(np.r_[np.full(len(w) - 1, 1.0 / t.c), 0.0])
     return loss, grad, hess
 
 
@@ -129,8 +132,7 @@ def fit_many(rows: DataFrame, tasks: list, n_features: int, max_iter: int = 100,
     dim = n_features + 1
     k = len(tasks)
     w = np.zeros((k, dim))
-    raw = _partials(rows, tasks, w, dim)
-    loss, grad, hess = _penalised(tasks, w, raw, dim)
+    loss, grad, hess = _penalised(tasks, w, _partials(rows, tasks, w, dim))
     step = np.stack([np.linalg.lstsq(hess[i], grad[i], rcond=None)[0] for i in range(k)])
     t = np.ones(k)
     active = [i for i in range(k) if not _settled(w, loss, grad, step, i)]
@@ -139,8 +141,7 @@ def fit_many(rows: DataFrame, tasks: list, n_features: int, max_iter: int = 100,
             break
         sub = [tasks[i] for i in active]
         trial = np.stack([w[i] - t[i] * step[i] for i in active])
-        raw = _partials(rows, sub, trial, dim)
-        l2, g2, h2 = _penalised(sub, trial, raw, dim)
+        l2, g2, h2 = _penalised(sub, trial, _partials(rows, sub, trial, dim))
         still = []
         for j, i in enumerate(active):
             decrease = t[i] * float(grad[i] @ step[i])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from subsight.models import clustering as km
 from subsight.models.classifiers import persisted
+from subsight.models.elbow import elbow
 from subsight.operators import features as fx
 from subsight.operators import segments as seg
 from subsight.plans.bases import modelling_base_table
@@ -43,9 +44,9 @@ def kmeans_elbow_costs(spark: SparkSession, base_dir: str, ks=range(1, 21),
     """Within-cluster sum of squares for each k, to choose the number of segments."""
     base = modelling_base_table(spark, base_dir)
     _, vectors = segmentation_vectors(spark, base)
-    costs = km.elbow(vectors, ks, starts)
+    costs = elbow(vectors, ks, starts)
     vectors.unpersist()
-    return spark.createDataFrame([(int(k), float(c)) for k, c in costs], "k int, wcss double")
+    return spark.createDataFrame([(k, cost) for k, (_, cost) in costs.items()], "k int, wcss double")
 
 
 def segment_centroids(spark: SparkSession, base_dir: str, clusters: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def segment_assignment_new(spark: SparkSession, base_dir: str, k: int = SEGMENTS
     base = modelling_base_table(spark, base_dir)
     month = F.date_trunc("month", F.col("account_creation_date"))
     latest = base.agg(F.max(month)).scalar()
-    new = F.coalesce(month >= F.lit(latest), F.lit(False))
+    new = F.coalesce(month >= latest, F.lit(False))
     earlier, newcomers = base.where(~new), base.where(new)
     kept, spec = fx.segmentation_features(earlier)
     vectors = persisted(spec.vector(kept, keep=("subid", "appopen_count")))

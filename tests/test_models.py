@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from subsight.models import classifiers as clf
 from subsight.models import clustering as km
 from subsight.models import logistic as lr
+from subsight.models.elbow import elbow
 from subsight.operators import offers as of
 from subsight.operators import segments as seg
 from subsight.operators.ranking import exact_auc, global_rank
@@ -154,9 +155,42 @@ def test_kmeans_invariants(spark):
             recomputed += own
             assert all(own <= np.sum((v - m) ** 2) * (1 + 1e-9) for m in means.values())
     assert len(groups) == 3 and cost == pytest.approx(recomputed, rel=1e-9)
-    total = km.total_sum_of_squares(df)
-    allp = np.array([p for _, p in pts])
-    assert total == pytest.approx(float(np.sum((allp - allp.mean(axis=0)) ** 2)), rel=1e-9)
+
+
+def _best_of_independent_runs(x, k, rng, runs=10):
+    """Lowest cost of plain k-means++ runs."""
+    costs = []
+    for _ in range(runs):
+        centres = x[[rng.integers(len(x))]]
+        while len(centres) < k:
+            weight = ((x[:, None] - centres) ** 2).sum(2).min(1)
+            centres = np.vstack([centres, x[rng.choice(len(x), p=weight / weight.sum())]])
+        for _ in range(100):
+            nearest = ((x[:, None] - centres) ** 2).sum(2).argmin(1)
+            centres = np.array([x[nearest == j].mean(0) if (nearest == j).any() else centres[j] for j in range(k)])
+        costs.append(((x[:, None] - centres) ** 2).sum(2).min(1).sum())
+    return min(costs)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_elbow_is_as_good_as_ten_independent_runs(spark, seed):
+    rng = np.random.default_rng(seed)
+    # Clusters of different spread, one far point and a large offset, as in unscaled usage counts.
+    x = np.concatenate([rng.normal(rng.normal(0, 20, 5), s, (60, 5)) for s in (0.5, 1, 2, 4, 8, 8, 1)] + [np.full((1, 5), 900.0)]) + 1e4
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "f array<double>").repartition(3).select(
+        array_to_vector("f").alias("features")).cache()
+    found = elbow(df, range(1, 21), seed=seed)
+    assert found[1][1] == pytest.approx(((x - x.mean(0)) ** 2).sum(), rel=1e-9)
+    for k, (centres, cost) in found.items():
+        distances = ((x[:, None] - centres) ** 2).sum(2)
+        assert cost == pytest.approx(distances.min(1).sum(), rel=1e-6)
+        assert cost <= 1.01 * _best_of_independent_runs(x, k, rng)
+
+
+def test_elbow_of_few_points(spark):
+    df = spark.createDataFrame([([float(i % 2)],) for i in range(6)], "f array<double>").select(array_to_vector("f").alias("features"))
+    assert [round(cost, 9) for _, cost in elbow(df, range(1, 5), starts=2).values()] == [1.5, 0, 0, 0]
+    assert [cost for _, cost in elbow(df.limit(0), [1, 2]).values()] == [0, 0]
 
 
 def test_segment_names_follow_usage(spark):
