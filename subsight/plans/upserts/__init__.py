@@ -1,16 +1,15 @@
 """Incremental upserts: the engagement profile and the current billing status per subscriber.
 
-Each delivered batch is reduced to one partial row per key and appended to a table that also
+Each delivered batch is reduced to one partial row per key and added to a table that also
 records the batch id; the current table is the merge of the partials. Both merges are
 associative (sums and extremes for the profile, a maximum for the status), so the merge over the
 batches up to some id is the table as it was after that batch. All new batches are applied by
-one Spark job whose commit is atomic: a batch already in the table is left out, and a run that
-stopped midway leaves nothing behind. Nothing already written is rewritten.
+one Spark job and published together (see ``sources.partials``): a batch already in the table is
+left out, and a run that stopped midway leaves nothing behind.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,31 +17,16 @@ from subsight.operators import engagement as eng
 from subsight.operators.records import latest_by
 from subsight.session import fresh_dir
 from subsight.sources import tables
-from subsight.sources.schemas import MEASURES
+from subsight.sources.partials import PartialTable
 
 LOWEST_PERIOD = -(2 ** 31)
 
 
-def append_batches(partials: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
-    """Append partials (with a ``batch`` id) of batches the table lacks; return its rows.
-
-    ``upto`` limits the returned rows to batches up to that id: the table as of that batch.
-    """
-    spark = partials.sparkSession
-    try:
-        applied = spark.read.parquet(table_path).select("batch").distinct()
-        partials = partials.join(applied, "batch", "left_anti")
-    except AnalysisException:  # the first batches make the table
-        pass
-    partials.write.mode("append").parquet(table_path)
-    rows = spark.read.schema(partials.schema).parquet(table_path)
-    return rows if upto is None else rows.where(F.col("batch") <= upto)
-
-
 def upsert_profile(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
     """Merge engagement batches (rows with a ``batch`` id) into the profile table; return it."""
-    rows = append_batches(eng.profile_partials(batches, more_keys=("batch",)), table_path, upto)
-    return eng.profile_from_partials(eng.merge_partials(rows))
+    table = PartialTable(batches.sparkSession, table_path, eng.merge_partials)
+    table.add(eng.profile_partials(batches, more_keys=("batch",)))
+    return eng.profile_from_partials(table.rows(upto))
 
 
 def upsert_status(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
@@ -53,8 +37,9 @@ def upsert_status(batches: DataFrame, table_path: str, upto: str | None = None)
     """
     columns = [c for c in batches.columns if c != "batch"]
     rank = [F.coalesce(F.col("payment_period"), F.lit(LOWEST_PERIOD)), F.col("row_seq")]
-    newest = latest_by(batches, ["batch", "subid"], rank).select("batch", *columns)
-    return latest_by(append_batches(newest, table_path, upto), ["subid"], rank).select(*columns)
+    table = PartialTable(batches.sparkSession, table_path, lambda rows: latest_by(rows, ["subid"], rank))
+    table.add(latest_by(batches, ["batch", "subid"], rank))
+    return table.rows(upto).select(*columns)
 
 
 def engagement_profile_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None,

@@ -9,6 +9,7 @@ from oracle import assert_matches
 from subsight.operators import engagement
 from subsight.plans import bases, churn, ingest, load_sql, upserts
 from subsight.sources import csv_io, tables
+from subsight.sources.partials import PartialTable
 
 
 def test_intake_matches_sql_and_quarantines(spark, odd_dir, scratch):
@@ -85,9 +86,51 @@ def test_profile_upsert_restarts_and_sees_new_input(spark, odd_dir, scratch):
     upserts.upsert_profile(e.where(F.col("batch") <= middle), f"{scratch}/t")
     out = upserts.upsert_profile(e, f"{scratch}/t")
     assert_matches(out, load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
-    rows = spark.read.parquet(f"{scratch}/t").count()
+    rows = spark.read.parquet(f"{scratch}/t/runs/*/rows").count()
     upserts.upsert_profile(e, f"{scratch}/t")
-    assert spark.read.parquet(f"{scratch}/t").count() == rows
+    assert spark.read.parquet(f"{scratch}/t/runs/*/rows").count() == rows
+
+
+def _contents(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_stop_before_publishing_leaves_nothing(spark, odd_dir, scratch, monkeypatch):
+    e = _delivered(spark, odd_dir)
+    earlier = e.where("batch <= '2023-12-15'")
+    upserts.upsert_profile(earlier, f"{scratch}/t")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(PartialTable, "_publish", stop)
+        upserts.upsert_profile(e, f"{scratch}/t")
+    # All rows of the stopped run are on disk; neither readers nor the restart take them in.
+    assert _contents(upserts.upsert_profile(earlier, f"{scratch}/t")) == _contents(engagement.profile_long(earlier))
+    assert_matches(upserts.upsert_profile(e, f"{scratch}/t"), load_sql("subsight.plans.upserts", "engagement_profile"), odd_dir)
+
+
+def test_rows_without_a_batch_are_applied_once(spark, scratch):
+    rows = [(None, 1, 0, 5), (None, 1, 1, 6), ("b", 1, 2, 7), (None, 2, 0, 8)]
+    df = spark.createDataFrame(rows, "batch string, subid long, payment_period int, row_seq long")
+    table = PartialTable(spark, f"{scratch}/t", lambda r: r.groupBy("subid").agg(F.sum("row_seq").alias("row_seq")))
+    for _ in range(2):
+        table.add(df.drop("payment_period"))
+        assert _contents(table.rows()) == [(1, 18), (2, 8)]
+    assert _contents(table.rows(upto="a")) == [(1, 11), (2, 8)]
+
+
+def test_many_runs_are_folded(spark, scratch):
+    table = PartialTable(spark, f"{scratch}/t", lambda r: r.groupBy("k").agg(F.sum("n").alias("n")), most_runs=2)
+    for b in "abcde":
+        batch = spark.createDataFrame([(b, 1, 1), (b, 2, 10)], "batch string, k long, n long")
+        table.add(batch)
+        table.add(batch)
+    assert _contents(table.rows()) == [(1, 5), (2, 50)]
+    _, runs, folded = table._latest()
+    assert len(runs) <= 2 and folded >= "c"
+    with pytest.raises(ValueError, match="folded"):
+        table.rows(upto="a")
 
 
 def test_status_upsert(spark, odd_dir, scratch):
