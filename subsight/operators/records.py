@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ranks below every payment period, for records without one.
+LOWEST_PERIOD = -(2 ** 31)
+
 
 def first_by(df: DataFrame, key: str, order: str) -> DataFrame:
     """Keep, per ``key``, the whole row with the smallest ``order`` value.
@@ -36,3 +39,13 @@ def latest_by(df: DataFrame, keys: list, rank_cols: list) -> DataFrame:
 def first_service_record(service_records: DataFrame) -> DataFrame:
     """Each subscriber's first delivered service record (lowest ``row_seq``)."""
     return first_by(service_records, "subid", "row_seq").select(*service_records.columns)
+
+
+def status_rank() -> list:
+    """What makes a service record a subscriber's current one: the highest period, then the latest delivery."""
+    return [F.coalesce(F.col("payment_period"), F.lit(LOWEST_PERIOD)), F.col("row_seq")]
+
+
+def current_status(service_records: DataFrame) -> DataFrame:
+    """Each subscriber's current service record."""
+    return latest_by(service_records, ["subid"], status_rank())

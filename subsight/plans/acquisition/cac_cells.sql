@@ -28,16 +28,5 @@ WITH first_rec AS (
     SELECT q.month, q.channel, q.acquisitions, a.adjusted_spend, a.adjusted_spend / q.acquisitions AS cac
     FROM (SELECT month, channel, count(*) AS acquisitions FROM acquisitions GROUP BY 1, 2) q
     LEFT JOIN adjusted a ON a.month = q.month AND a.channel = q.channel
-), sub_cac AS (
-    SELECT s.subid, strftime(s.account_creation_date, '%B') AS month, s.attribution_technical,
-           CASE WHEN s.attribution_technical IN ('organic', 'google_organic', 'bing_organic',
-                                                 'pininterest_organic', 'facebook_organic') THEN 0.0
-                WHEN c.cac IS NOT NULL THEN c.cac
-                ELSE (SELECT avg(cac) FROM cells) END AS cac,
-           CASE WHEN s.attribution_technical IN ('organic', 'google_organic', 'bing_organic',
-                                                 'pininterest_organic', 'facebook_organic') THEN 'organic'
-                WHEN c.cac IS NOT NULL THEN 'cell' ELSE 'mean' END AS source
-    FROM subscribers s
-    LEFT JOIN cells c ON c.month = strftime(s.account_creation_date, '%B') AND c.channel = s.attribution_technical
 )
 SELECT * FROM cells

@@ -14,13 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import engagement as eng
-from subsight.operators.records import latest_by
+from subsight.operators.records import current_status, latest_by, status_rank
 from subsight.session import fresh_dir
 from subsight.sources import tables
 from subsight.sources.partials import PartialTable
 
-LOWEST_PERIOD = -(2 ** 31)
-
 
 def upsert_profile(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
     """Merge engagement batches (rows with a ``batch`` id) into the profile table; return it."""
@@ -36,9 +34,8 @@ def upsert_status(batches: DataFrame, table_path: str, upto: str | None = None)
     period ranks lowest, and a re-delivered identical row changes nothing.
     """
     columns = [c for c in batches.columns if c != "batch"]
-    rank = [F.coalesce(F.col("payment_period"), F.lit(LOWEST_PERIOD)), F.col("row_seq")]
-    table = PartialTable(batches.sparkSession, table_path, lambda rows: latest_by(rows, ["subid"], rank))
-    table.add(latest_by(batches, ["batch", "subid"], rank))
+    table = PartialTable(batches.sparkSession, table_path, current_status)
+    table.add(latest_by(batches, ["batch", "subid"], status_rank()))
     return table.rows(upto).select(*columns)
 
 
