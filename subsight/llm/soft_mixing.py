@@ -10,6 +10,8 @@ brings back one sum per domain, and the steps are replayed on every document in
 
 from __future__ import annotations
 
+import json
+import logging
 from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,9 +28,9 @@ DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 SAMPLE = 10000
 FEATURES = 1 << 16
-# The fit ends when no error exceeds the tolerance, or a step lessens the largest by under GAIN;
-# both are shares of all tokens wanted.
-MOST_STEPS, TOLERANCE, GAIN = 60, 1e-3, 2e-4
+# The fit ends when no error exceeds the tolerance, a share of all tokens wanted, or the best of the
+# last PATIENCE steps is hardly better than the best before them. An error that is left is logged.
+MOST_STEPS, TOLERANCE, PATIENCE = 200, 1e-3, 10
 
 
 def domain_of(labels: DataFrame) -> DataFrame:
@@ -53,97 +55,106 @@ def _shapes(text_col: str) -> Column:
     return F.transform(F.array_distinct(F.split(text, r"\s+")), lambda w: F.concat(F.lit("\n"), w))
 
 
-def domain_probabilities(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         domains: int = len(DOMAINS), sample: int = SAMPLE) -> DataFrame:
-    """All columns plus ``_tokens`` (words) and ``_chances``, one per domain, in thousandths.
+def domain_probabilities(docs: DataFrame, labelled: DataFrame, domains: int = len(DOMAINS), sample: int = SAMPLE) -> DataFrame:
+    """Columns of ``docs`` but text, plus ``tokens`` (words) and ``chances``, one per domain, in thousandths.
 
-    ``labelled`` has (doc_id, label); about ``sample`` of its documents train the classifier. With
-    fewer than two domains among them, every document belongs to the only, or first, one.
+    ``docs`` has a doc_id and text, ``labelled`` (doc_id, label); about ``sample`` of its documents
+    train the classifier. With fewer than two domains among them, every document belongs to the
+    only, or first, one.
     """
-    hashed = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True)
-    features = F.concat(_words(text_col), _shapes(text_col))
-    known = sample_of(docs.select(F.col(id_col).alias("doc_id"), text_col).join(labelled, "doc_id"), "doc_id",
-                      sample).select("label", features.alias("_words"))
-    known = save_table(hashed.transform(known).select("label", "_features"), "labelled_features")
+    hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
+    features = F.concat(_words("text"), _shapes("text"))
+    known = sample_of(docs.select("doc_id", "text").join(labelled, "doc_id"), "doc_id", sample).select(
+        "label", features.alias("words"))
+    known = save_table(hashed.transform(known).select("label", "features"), "labelled_features")
     seen = sorted(r["label"] for r in known.select("label").distinct().collect())
-    words = docs.withColumn("_tokens", F.size(_words(text_col)).cast("bigint")).withColumn("_words", features)
+    words = docs.withColumn("tokens", F.size(_words("text")).cast("bigint")).withColumn("words", features).drop("text")
     if len(seen) < 2:
         only = int(seen[0]) if seen else 0
-        return words.drop("_words").withColumn("_chances", F.lit([float(i == only) for i in range(domains)]))
+        return words.drop("words").withColumn("chances", F.lit([float(i == only) for i in range(domains)]))
     # The sample fills one small file; every core takes a part of each training step.
     spread = known.repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    model = LogisticRegression(featuresCol="_features", probabilityCol="_probability", rawPredictionCol="_raw",
-                               predictionCol="_prediction", regParam=1e-3, elasticNetParam=1.0, maxIter=30,
+    model = LogisticRegression(featuresCol="features", probabilityCol="probability", rawPredictionCol="raw",
+                               predictionCol="prediction", regParam=1e-3, elasticNetParam=1.0, maxIter=30,
                                family="multinomial").fit(spread)
-    chances = vector_to_array("_probability")
+    chances = vector_to_array("probability")
     wanted = F.array(*[F.round(chances[i], 3) if i < int(seen[-1]) + 1 else F.lit(0.0) for i in range(domains)])
-    return model.transform(hashed.transform(words)).withColumn("_chances", wanted).drop(
-        "_words", "_features", "_probability", "_raw", "_prediction")
+    return model.transform(hashed.transform(words)).withColumn("chances", wanted).drop(
+        "words", "features", "probability", "raw", "prediction")
 
 
-def _dot(chances: Column, weights) -> Column:
-    return reduce(lambda a, b: a + b, [chances[i] * weights[i] for i in range(len(TARGETS))])
-
-
-def rate(chances: Column, steps: list[list[float]]) -> Column:
-    """A document's rate after the given projected-gradient steps from 1."""
+def rate(chances: Column, steps: list[list[float]], most: float) -> Column:
+    """A document's rate after the given steps from 1, each of which takes something off for each domain."""
     if not steps:
         return F.lit(1.0)
-    return F.aggregate(F.lit(steps), F.lit(1.0), lambda r, s: F.greatest(F.lit(0.0), r - _dot(chances, s)))
 
+    def step(r, s):
+        less = reduce(lambda a, b: a + b, [chances[i] * s[i] for i in range(len(steps[0]))])
+        return F.greatest(F.lit(0.0), F.least(F.lit(most), r - less))
+
+    return F.aggregate(F.from_json(F.lit(json.dumps(steps)), "array<array<double>>"), F.lit(1.0), step)
 
-def fit_steps(documents: DataFrame, targets: dict[str, float], room: float = 1.0) -> list[list[float]]:
-    """Steps that bring the domains' expected tokens to their targets.
 
-    The target total leaves the first domain ``room`` times the tokens it has now.
+def wanted_tokens(now: list[float], shares: list[float], room: float) -> list[float]:
+    """Tokens wanted of each domain: its share, where the domain of the largest share has ``room`` times its own.
+
+    A domain without text leaves its share to the others. Without any text of a wanted domain nothing is wanted.
     """
+    present = [s if n > 0 else 0.0 for s, n in zip(shares, now)]
+    main = present.index(max(present))
+    total = room * now[main] * sum(present) / present[main] if present[main] else 0.0
+    return [total * s / (sum(present) or 1.0) for s in present]
+
+
+def fit_steps(documents: DataFrame, targets: dict[str, float], room: float = 1.0, most: float = float("inf")) -> list[list[float]]:
+    """Steps that bring the domains' expected tokens to their targets by rates from 0 to ``most``."""
     domains = range(len(targets))
-    groups = save_table(documents.groupBy("_chances").agg(F.sum("_tokens").alias("tokens")), "domain_tokens")
-    sums = [F.sum(F.col("tokens") * F.col("_chances")[i]) for i in domains]
-    now = [x or 0.0 for x in groups.agg(*sums).first()]
-    shares = list(targets.values())
-    total = room * now[0] / shares[0]
-    wanted, steps, largest = [total * s for s in shares], [], float("inf")
-    while total and len(steps) < MOST_STEPS:
-        reached = groups.agg(*[F.sum(F.col("tokens") * rate(F.col("_chances"), steps) * F.col("_chances")[i])
-                               for i in domains]).first()
-        errors = [r - w for r, w in zip(reached, wanted)]
-        before, largest = largest, max(map(abs, errors))
-        if largest <= TOLERANCE * total or before - largest < GAIN * total:
+    groups = save_table(documents.groupBy("chances").agg(F.sum("tokens").alias("tokens")), "domain_tokens")
+
+    def totals(rates: Column) -> list[float]:
+        sums = [F.sum(F.col("tokens") * F.col("rate") * F.col("chances")[i]) for i in domains]
+        return [x or 0.0 for x in groups.withColumn("rate", rates).agg(*sums).first()]
+
+    now = totals(F.lit(1.0))
+    wanted = wanted_tokens(now, list(targets.values()), room)
+    scale, steps, worst = sum(wanted) or sum(now), [], []
+    while scale and len(steps) < MOST_STEPS:
+        errors = [r - w for r, w in zip(totals(rate(F.col("chances"), steps, most)), wanted)]
+        worst.append(max(map(abs, errors)) / scale)
+        if worst[-1] <= TOLERANCE or len(worst) > PATIENCE and min(worst[-PATIENCE:]) > 0.98 * min(worst[:-PATIENCE]):
             break
         steps.append([e / n if n else 0.0 for e, n in zip(errors, now)])
+    if worst and worst[-1] > TOLERANCE:
+        logging.getLogger(__name__).warning("the mixture misses a target by %.2f %% of its tokens", 100 * worst[-1])
     return steps
 
 
 def mixing_rates(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS, id_col: str = "doc_id",
-                 text_col: str = "text", room: float = 1.0) -> DataFrame:
-    """All columns plus ``_tokens``, ``_chances`` and ``_rate``, how often to use each document.
+                 text_col: str = "text", room: float = 1.0, most: float = float("inf")) -> DataFrame:
+    """(row, tokens, chances, rate): each document with all its columns, and how often to use it.
 
     Whole texts are read; a null text has no words. Repeated rows get equal rates, and an empty
-    table stays empty.
+    table stays empty. ``room`` is how often the domain with the largest target is to be used, and
+    ``most`` how often a document may be.
     """
-    scored = save_table(domain_probabilities(docs, domain_of(labels), id_col, text_col), "domain_chances")
-    return scored.withColumn("_rate", rate(F.col("_chances"), fit_steps(scored, targets, room)))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    scored = save_table(domain_probabilities(rows, domain_of(labels), len(targets)).drop("doc_id"), "domain_chances")
+    return scored.withColumn("rate", rate(F.col("chances"), fit_steps(scored, targets, room, most), most))
 
 
 def thin_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = TARGETS,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents that a draw by rate keeps, with their columns; none is used twice.
 
-    The first domain gets some room, so that its documents have rates of 1 or more and all stay.
+    The domain with the largest target stays whole, as far as its documents can be told from others.
     """
-    # Numbered names cannot clash with those of the columns added on the way.
-    numbered = docs.toDF(*[f"column_{i}" for i in range(len(docs.columns))])
-    id_col, text_col = (numbered.columns[docs.columns.index(c)] for c in (id_col, text_col))
-    rates = mixing_rates(numbered, labels, targets, id_col, text_col, room=1.5)
-    draw = F.pmod(F.xxhash64(F.lit("draw"), id_col), F.lit(1 << 20)) / F.lit(float(1 << 20))
-    return rates.where(draw < F.col("_rate")).select(*numbered.columns).toDF(*docs.columns)
+    rates = mixing_rates(docs, labels, targets, id_col, text_col, most=1.0)
+    draw = F.pmod(F.xxhash64(F.lit("draw"), F.col("row")[id_col]), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    return rates.where(draw < F.col("rate")).select("row.*")
 
 
 def document_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's chances of being clean, of low quality or toxic, and its rate in the mixture."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     rates = mixing_rates(docs, read_table(spark, tables_dir, "labels"))
-    return rates.select("doc_id", F.col("_tokens").alias("tokens"),
-                        *[F.col("_chances")[i].alias(f"p_{d}") for i, d in enumerate(DOMAINS)],
-                        F.col("_rate").alias("rate"))
+    return rates.select("row.doc_id", "tokens", *[F.col("chances")[i].alias(f"p_{d}") for i, d in enumerate(DOMAINS)], "rate")
