@@ -5,7 +5,7 @@ id, and each partition is sorted (spilling to disk as needed), so equal texts be
 One pass compares every text with the one before it in full and keeps the first row of each run.
 As the id is part of the range key, the copies of one very frequent text spread over many
 partitions. Such a run touches the edge of its partition; edge runs, about two per partition, are
-merged by their SHA-256 and broadcast back.
+merged by their SHA-256 and joined back.
 """
 
 from __future__ import annotations
@@ -104,11 +104,14 @@ def _group_edges(rows: DataFrame, keep: str) -> DataFrame:
     """One row per text at a partition's edge: its size, best id and the partition that has it."""
     runs = rows.where("edge").where("kept").select("text_sha256", "keep_id", "group_size", "part")
     # The best id is the largest or smallest one; a null id loses, and a tie goes to the first partition.
-    order = F.struct(F.col("keep_id").isNotNull(),
-                     F.col("keep_id") if keep == "largest" else -F.col("keep_id"), -F.col("part"))
-    return runs.groupBy("text_sha256").agg(
-        F.max_by("keep_id", order).alias("edge_keep_id"), F.max_by("part", order).alias("edge_part"),
-        F.sum("group_size").alias("edge_size"))
+    if keep == "largest":
+        best, order = F.max_by, F.struct(F.col("keep_id").isNotNull(), "keep_id", -F.col("part"))
+    else:
+        best, order = F.min_by, F.struct(F.col("keep_id").isNull(), "keep_id", "part")
+    # Written first, so that Spark knows its size when it chooses how to join it.
+    return save_table(runs.groupBy("text_sha256").agg(
+        best("keep_id", order).alias("edge_keep_id"), best("part", order).alias("edge_part"),
+        F.sum("group_size").alias("edge_size")), "group_edges")
 
 
 def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -116,14 +119,14 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """Per row: its id, keep_id, group_size, kept and text_sha256.
 
     Rows with equal texts form a group; a null text equals an empty one. The row with the largest
-    (or smallest) id stays; a null id loses to any other, and of rows that repeat both id and text
+    (or smallest) id, of any type, stays; a null id loses to any other, and of rows that repeat both id and text
     exactly one stays. An empty table gives an empty result; other columns are ignored.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = _sorted_by_text(docs.select(id_col, text_col), id_col, text_col, keep)
     runs = save_table(rows.mapInArrow(lambda b: _mark_runs(b, False), (
         f"{_DOC} struct<`{id_col}`: {id_type}>, {ADDED.format(id=id_type)}")), "text_runs")
-    out = runs.join(F.broadcast(_group_edges(runs, keep)), "text_sha256", "left")
+    out = runs.join(_group_edges(runs, keep), "text_sha256", "left")
     split = F.col("edge_part").isNotNull()
     return out.select(
         F.col(_DOC)[id_col].alias(id_col),
@@ -141,7 +144,7 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = _sorted_by_text(docs, id_col, text_col, keep)
     runs = save_table(rows.mapInArrow(lambda b: _mark_runs(b, True), (
         f"{_DOC} struct<{others}>, {_TEXT} string, {ADDED.format(id=id_type)}")), "distinct_texts")
-    out = runs.join(F.broadcast(_group_edges(runs, keep)), "text_sha256", "left")
+    out = runs.join(_group_edges(runs, keep), "text_sha256", "left")
     out = out.where("edge_part IS NULL OR edge_part = part")
     return out.select(*[F.col(_TEXT).alias(c) if c == text_col else F.col(_DOC)[c].alias(c)
                         for c in docs.columns])

@@ -4,9 +4,9 @@ Ids hash onto a ring on which every shard owns several arcs. A shard takes no mo
 capacity; what its arcs hold beyond that continues clockwise to the next shard with room, so
 shards stay balanced while most ids stay where plain hashing puts them.
 
-Only counts are gathered to decide this: rows are counted per cell of the ring, an arc's rows are
-ranked by cell and then within it, and the few hundred arcs (a number set by parameters, not by
-data) are cut into rank ranges, each with its shard. Any cell holds a small share of the rows, so
+Only counts are gathered to decide this: rows are counted per part of a cell of the ring, an arc's
+rows are ranked by part and then within it, and the few hundred arcs (a number set by parameters, not by
+data) are cut into rank ranges, each with its shard. A part holds a small share of the rows, so
 no task ranks a whole shard.
 """
 
@@ -22,7 +22,8 @@ from subsight.llm.corpus import read_table, small_table
 
 # Arcs start at one of 2**12 marks; cells subdivide the marks as tables grow.
 MARK_BITS = 12
-ROWS_PER_CELL = 50_000
+ROWS_PER_CELL = 500_000
+PARTS_OF_CELL = 16
 
 
 def ring_owners(shards: int, virtual_nodes: int) -> list[tuple[int, int]]:
@@ -82,18 +83,24 @@ def assign_shards(rows: DataFrame, id_col: str, shards: int, virtual_nodes: int
         arc = starts.get(mark, arc)
         arc_of_mark.append(arc)
 
-    def cell(column):
-        return F.shiftrightunsigned(F.xxhash64(column), 64 - bits)
-
-    cells = rows.groupBy(cell(F.col(id_col)).alias("_cell")).agg(F.count("*").alias("_rows"))
-    mark = F.shiftright("_cell", bits - MARK_BITS).cast("int")
-    cells = cells.withColumn("_arc", F.element_at(F.lit(arc_of_mark), mark + 1))
-    before = Window.partitionBy("_arc").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = cells.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
+    # Rows travel as one column, so theirs can have any name.
+    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
+    comparable = [F.col(c) for c in kept if rows.schema[c].dataType.typeName() not in ("map", "variant")]
+    cell = F.shiftrightunsigned(F.xxhash64(id_col), 64 - bits)
+    # Rows of one very frequent id share a cell; its parts spread them over tasks by their other columns.
+    part = F.pmod(F.xxhash64(*comparable), F.lit(PARTS_OF_CELL))
+    placed = rows.select(F.struct(*kept).alias("row"), F.struct(cell.alias("cell"), part.alias("part")).alias("place"),
+                         F.struct(F.xxhash64(id_col), *comparable).alias("order"))
+
+    cells = placed.groupBy("place").agg(F.count("*").alias("n"))
+    mark = F.shiftright("place.cell", bits - MARK_BITS).cast("int")
+    cells = cells.withColumn("arc", F.element_at(F.lit(arc_of_mark), mark + 1))
+    earlier = Window.partitionBy("arc").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    cells = cells.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
 
     counts = [0] * len(arcs)
-    for r in cells.groupBy("_arc").agg(F.sum("_rows").alias("n")).collect():
-        counts[r["_arc"]] = r["n"]
+    for r in cells.groupBy("arc").agg(F.sum("n").alias("n")).collect():
+        counts[r["arc"]] = r["n"]
     if slack:
         capacity = [math.ceil((1 + slack) * total / shards)] * shards
     else:
@@ -101,17 +108,11 @@ def assign_shards(rows: DataFrame, id_col: str, shards: int, virtual_nodes: int
     ranges = small_table(rows.sparkSession, fill_arcs(counts, [s for _, s in arcs], capacity),
                          "arc int, first_rank bigint, last_rank bigint, shard int, first_slot bigint")
 
-    kept = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
-    in_cell = Window.partitionBy("_cell").orderBy(F.xxhash64(id_col), *[
-        F.col(c) for c in kept if rows.schema[c].dataType.typeName() not in ("map", "variant")])
-    ranked = (rows.select(*kept, cell(F.col(id_col)).alias("_cell"))
-              .withColumn("_in_cell", F.row_number().over(in_cell) - 1)
-              .join(cells.select("_cell", "_arc", "_before"), "_cell")
-              .withColumn("_rank", F.col("_before") + F.col("_in_cell")))
+    in_place = F.row_number().over(Window.partitionBy("place").orderBy("order")) - 1
+    ranked = placed.withColumn("in_place", in_place).join(cells, "place").withColumn("rank", F.col("before") + F.col("in_place"))
     # At most two ranges per arc and one more per shard that fills up.
-    return (ranked.join(F.broadcast(ranges), (F.col("_arc") == F.col("arc")) &
-                        F.col("_rank").between(F.col("first_rank"), F.col("last_rank")))
-            .select(*kept, "shard", (F.col("first_slot") + F.col("_rank") - F.col("first_rank")).alias("slot")))
+    return ranked.join(F.broadcast(ranges), "arc").where("rank BETWEEN first_rank AND last_rank").select(
+        "row.*", "shard", (F.col("first_slot") + F.col("rank") - F.col("first_rank")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> DataFrame:

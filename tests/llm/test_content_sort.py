@@ -33,6 +33,14 @@ def test_groups_match_a_dictionary(spark):
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def test_text_ids(spark):
+    df = spark.createDataFrame([(f"id{i % 7}{i}", "same") for i in range(60)] + [(None, "same"), (None, "alone")],
+                               "doc_id string, text string").repartition(4)
+    for keep, best in (("smallest", min), ("largest", max)):
+        kept = sorted((r.doc_id for r in drop_copies(df, keep=keep).collect()), key=str)
+        assert kept == [None, best(f"id{i % 7}{i}" for i in range(60))]
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert mark_copies(df).count() == 0 and drop_copies(df).count() == 0

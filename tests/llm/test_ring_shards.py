@@ -22,6 +22,15 @@ def test_balanced_and_gapless(spark):
     assert assign_shards(df.limit(0), "doc_id", 8).count() == 0
 
 
+def test_any_column_name_and_a_very_frequent_id(spark):
+    names = ["arc", "rank", "place", "row", "order", "n", "before", "part"]
+    df = spark.range(3000).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id"), *[F.col("id").alias(c) for c in names])
+    got = assign_shards(df, "doc_id", 4)
+    assert got.columns == [*df.columns, "shard", "slot"]
+    assert sorted((r.shard, r.slot) for r in got.collect()) == [(s, i) for s in range(4) for i in range(750)]
+    assert got.select("arc").distinct().count() == 3000
+
+
 def test_most_ids_stay_when_a_shard_is_added(spark):
     df = spark.range(20_000).select(F.col("id").alias("doc_id"))
     before = assign_shards(df, "doc_id", 8, slack=0.25).select("doc_id", F.col("shard").alias("old"))
