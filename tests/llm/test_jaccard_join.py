@@ -57,6 +57,28 @@ def test_matches_comparing_all_pairs(spark, monkeypatch, n, percent, block):
     assert {tuple(r) for r in jj.similar_groups(df, n=n, percent=percent).collect()} == _brute(rows, n, percent)
 
 
+def test_large_groups_are_split_into_regions(spark, monkeypatch):
+    monkeypatch.setattr(jj, "BLOCK_DOCS", 60)
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(3000)]
+    # Ten families of near copies share a long passage, so bands put them all into one group.
+    passage, rows = rng.choices(words, k=120), []
+    for _ in range(10):
+        own = rng.choices(words, k=100)
+        for _ in range(50):
+            text = passage + own
+            for _ in range(rng.randint(0, 5)):
+                text[rng.randrange(len(text))] = rng.choice(words)
+            rows.append((len(rows), " ".join(text)))
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    group = df.selectExpr("doc_id AS id", "'g' AS component", "1L AS copies")
+    regions = jj.split_regions(df.selectExpr("doc_id AS id", "text"), group, 5, 80).collect()
+    assert len({r.region for r in regions}) >= 10 and max(r.docs for r in regions) < 100  # a family stays whole
+    assert len(regions) < 1.5 * len(rows)  # few documents are copied, and none goes to every region
+    assert {r.id for r in regions} == {i for i, _ in rows}
+    assert {tuple(r) for r in jj.similar_groups(df).collect()} == _brute(rows, 5, 80)
+
+
 def test_empty_table_and_missing_ids(spark):
     df = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
     assert sorted(map(tuple, jj.similar_groups(df).collect()), key=str) == [(3, 2, 3, 1), (3, 2, 3, 1), (None, 2, None, 0)]
