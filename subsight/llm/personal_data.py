@@ -2,8 +2,10 @@
 
 Patterns find e-mail and IP addresses, card and phone numbers. They take the longest stretch that
 looks right, so a card number with another number after it fails its checksum and is lost. The
-tagger, a bidirectional LSTM with CRF transitions in NumPy, learns from the spans that patterns
-find and marks such cases by their surroundings; what it marks counts if it passes the same checks.
+tagger, a bidirectional LSTM with CRF transitions in NumPy, finds such cases. It learns from the
+spans that patterns find, as they stand and with other numbers put next to them, where only the
+known value is tagged. What it marks is taken in whole digit groups and counts if it passes the
+same checks.
 
 Every kind contains a digit or an @, so only windows near one are tagged. Windows overlap by half;
 each character's tag comes from the window in which it is most central, and spans are read off the
@@ -28,6 +30,8 @@ WINDOW, STRIDE = 96, 48
 EMBEDDING, HIDDEN = 12, 24
 SAMPLE = 4000
 STEPS, BATCH = 450, 64
+# Examples with another number next to it that are made of each card and phone number.
+CROWDED = 4
 
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -206,17 +210,40 @@ class Tagger:
         return tags
 
 
+def _tags(text: str, spans: list[tuple[int, int, int]]) -> np.ndarray:
+    tags = np.zeros(len(text), np.uint8)
+    for start, kind, end in spans:
+        tags[start:end] = 2 + 2 * kind
+        tags[start] = 1 + 2 * kind
+    return tags
+
+
+def crowded(text: str, span: tuple[int, int, int], rng: np.random.Generator) -> tuple[str, tuple[int, int, int]]:
+    """A span's surroundings with another number before or after it, and where it lies then."""
+    start, kind, end = span
+    number = "".join(map(str, rng.integers(0, 10, rng.integers(1, 7))))
+    gap, after = rng.choice([" ", "-", " "]), kind == KINDS.index("phone") or rng.random() < 0.6
+    left, value, right = text[max(0, start - WINDOW):start], text[start:end], text[end:end + WINDOW]
+    if not after:
+        left += number + gap
+    return left + value + (gap + number if after else "") + right, (len(left), kind, len(left) + len(value))
+
+
 def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows of labelled text: characters and the tags of the spans patterns find."""
+    """Windows of labelled text: characters and tags of the spans patterns find, as they are and crowded."""
     for batch in batches:
         for text in batch["text"].to_pylist():
-            codes, tags = _codes(text), np.zeros(len(text), np.uint8)
-            for start, kind, end in pattern_spans(text):
-                tags[start:end] = 2 + 2 * kind
-                tags[start] = 1 + 2 * kind
-            starts = _windows(codes)
-            yield pa.RecordBatch.from_pydict({"codes": [x.tobytes() for x in _take(codes, starts)],
-                                              "tags": [x.tobytes() for x in _take(tags, starts)]})
+            spans = pattern_spans(text)
+            rng = np.random.default_rng(len(text))
+            examples = [(text, spans)] + [(t, [s]) for t, s in (
+                crowded(text, span, rng) for span in spans if KINDS[span[1]] in ("card", "phone") for _ in range(CROWDED))]
+            for written, found in examples:
+                codes, tags = _codes(written), _tags(written, found)
+                starts = _windows(codes)
+                if written is not text:  # only what surrounds the value: other values there are not tagged
+                    starts = starts[(starts < found[0][2]) & (starts + WINDOW > found[0][0])]
+                yield pa.RecordBatch.from_pydict({"codes": [x.tobytes() for x in _take(codes, starts)],
+                                                  "tags": [x.tobytes() for x in _take(tags, starts)]})
 
 
 def train(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", sample: int = SAMPLE) -> Tagger:
@@ -242,7 +269,23 @@ def _tagged_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> list[tuple
             spans[-1] = (spans[-1][0], kind, p + 1)
         else:
             spans.append((p, kind, p + 1))
-    return [s for s in spans if 0 <= s[0] and s[2] <= len(text) and is_valid(KINDS[s[1]], text[s[0]:s[2]])]
+    spans = [_whole_groups(text, s) for s in spans if 0 <= s[0] and s[2] <= len(text)]
+    return [s for s in dict.fromkeys(spans) if is_valid(KINDS[s[1]], text[s[0]:s[2]])]
+
+
+def _whole_groups(text: str, span: tuple[int, int, int]) -> tuple[int, int, int]:
+    """The span of a card or phone number, moved to the borders of the digit groups it begins and ends in."""
+    start, kind, end = span
+    if KINDS[kind] in ("card", "phone"):
+        while start < end and not text[start] in "+0123456789":
+            start += 1
+        while start < end and not text[end - 1] in "0123456789":
+            end -= 1
+        # Digit groups of numbers are short; a longer run is no such number.
+        for _ in range(20):
+            start -= start > 0 and text[start] in "0123456789" and text[start - 1] in "+0123456789"
+            end += end < len(text) and text[end] in "0123456789"
+    return start, kind, end
 
 
 def _apart_from(spans: list[tuple], more: list[tuple]) -> list[tuple]:

@@ -76,6 +76,21 @@ def test_tagger_finds_held_out_spans(spark, tagger):
     assert wanted > 100 and found / wanted > 0.8
 
 
+def test_tagger_finds_what_the_patterns_lose(spark, tagger):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet"))
+    rng, lost = np.random.default_rng(6), []
+    for row in docs.where("doc_id % 2 = 1").where("text rlike '[0-9]{3}'").select("text").collect():
+        for span in pii.pattern_spans(row.text):
+            if pii.KINDS[span[1]] in ("card", "phone"):
+                text, span = pii.crowded(row.text, span, rng)  # another number follows or comes before
+                if all(end <= span[0] or span[2] <= start for start, _, end in pii.pattern_spans(text)):
+                    lost.append((text, span))
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(lost)], "doc_id long, text string")
+    found = {r.doc_id: r.spans.split(",") for r in pii.find(df, tagger).collect()}
+    hits = sum(f"{pii.KINDS[kind]}:{start}:{end}" in found[i] for i, (_, (start, kind, end)) in enumerate(lost))
+    assert len(lost) > 60 and hits > 0.8 * len(lost)
+
+
 def test_odd_texts(spark, tagger):
     texts = [None, "", "no data", "mail a.b@example.com", "é 10.0.0.1 10.0.0.1", "x" * 200_000 + " +1 (212) 555-0199", "7"]
     df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)] + [(None, texts[3], None)] * 2,
