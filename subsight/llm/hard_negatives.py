@@ -17,15 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subsight.llm.vector_tiles import NONE, Heaps, meet, placed_tiles, unpack, usable_vectors
 from subsight.session import save_table
 
-TILE_ANCHORS = 1024
-TILE_CANDIDATES = 8192
-# Candidates that stay together in one task; all anchors are copied to each such group.
-GROUP_CANDIDATES = 1 << 17
 # Matrices with a side of at most this length are multiplied directly.
 LEAF = 32
-NONE = np.iinfo(np.int64).min
 
 
 def _direct(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -59,80 +55,12 @@ def strassen(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out[:rows, :cols]
 
 
-class Heaps:
-    """Per row the ``k`` highest scores met so far, ties to the smaller id, and whose they are."""
-
-    def __init__(self, rows: int, k: int):
-        self.scores = np.full((rows, k), NONE)
-        self.ids = np.zeros((rows, k), np.int64)
-
-    def merge(self, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Take in more scores, ``NONE`` for those that don't count, of one row of ids or one for each."""
-        k, ids = self.scores.shape[1], np.broadcast_to(ids, scores.shape)
-        # Whatever lies below the k-th score of the new ones can't get in, which leaves few to sort.
-        if scores.shape[1] > k:
-            least = np.partition(scores, scores.shape[1] - k, axis=1)[:, scores.shape[1] - k]
-            row, col = np.nonzero((scores >= np.maximum(least, self.scores[:, -1])[:, None]) & (scores > NONE))
-        else:
-            row, col = np.nonzero(scores > NONE)
-        old_row, old_col = np.nonzero(self.scores > NONE)
-        all_rows = np.concatenate([old_row, row])
-        all_scores = np.concatenate([self.scores[old_row, old_col], scores[row, col]])
-        all_ids = np.concatenate([self.ids[old_row, old_col], ids[row, col]])
-        order = np.lexsort((all_ids, -all_scores, all_rows))
-        all_rows = all_rows[order]
-        place = np.arange(len(order)) - np.searchsorted(all_rows, all_rows)
-        best = place < k
-        self.scores[all_rows[best], place[best]] = all_scores[order][best]
-        self.ids[all_rows[best], place[best]] = all_ids[order][best]
-
-
-def _pack(batches: Iterator[pa.RecordBatch], scale: int, size: int) -> Iterator[pa.RecordBatch]:
-    """Tiles of up to ``size`` quantised vectors; a shorter vector is filled up with zeros."""
-    rest = []
-
-    def tile(rows: pa.Table) -> pa.RecordBatch:
-        rows = rows.combine_chunks()
-        vectors = rows["vector"].chunk(0)
-        lengths = np.diff(vectors.offsets.to_numpy())
-        matrix = np.zeros((len(rows), int(lengths.max(initial=0))), np.int64)
-        matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = np.floor(
-            vectors.flatten().to_numpy(zero_copy_only=False) * scale)
-        kind = next(t for t in (np.int16, np.int32, np.int64)
-                    if matrix.min(initial=0) >= np.iinfo(t).min and matrix.max(initial=0) <= np.iinfo(t).max)
-        limits = [rows["limits"].chunk(0).flatten().to_numpy()] if "limits" in rows.column_names else []
-        return pa.RecordBatch.from_pydict({
-            "n": pa.array([len(rows)], pa.int32()), "bytes": pa.array([np.dtype(kind).itemsize], pa.int32()),
-            "ids": [rows["id"].to_numpy().tobytes()], "labels": [rows["label"].to_numpy().tobytes()],
-            "matrix": [matrix.astype(kind).tobytes()], "limits": [b"".join(x.tobytes() for x in limits)]})
-
-    for batch in batches:
-        rest.append(batch)
-        if sum(map(len, rest)) >= size:
-            rows = pa.Table.from_batches(rest)
-            full = len(rows) - len(rows) % size
-            for start in range(0, full, size):
-                yield tile(rows.slice(start, size))
-            rest = rows.slice(full).to_batches()
-    if sum(map(len, rest)):
-        yield tile(pa.Table.from_batches(rest))
-
-
-TILE = "n int, bytes int, ids binary, labels binary, matrix binary, limits binary"
-
-
-def _unpack(tile: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    matrix = np.frombuffer(tile["matrix"], f"<i{tile['bytes']}").astype(np.int64).reshape(tile["n"], -1)
-    limits = np.frombuffer(tile["limits"], np.int64).reshape(tile["n"], -1)
-    return np.frombuffer(tile["ids"], np.int64), np.frombuffer(tile["labels"], np.int64), matrix, limits
-
-
 def _scores(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     width = min(anchors.shape[1], candidates.shape[1])
     return strassen(anchors[:, :width], np.ascontiguousarray(candidates[:, :width].T))
 
 
-def _search(batches: Iterator[pa.RecordBatch], k: int, window: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
+def _search(pairs: Iterator[dict], k: int, window: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
     """Heaps over the candidates of this task: of positives, or of negatives for each positive score."""
     def heaps_of(ids: np.ndarray, heaps: list[Heaps]) -> pa.RecordBatch:
         found = []
@@ -143,24 +71,23 @@ def _search(batches: Iterator[pa.RecordBatch], k: int, window: tuple[int, int] |
                                           names=["anchor_id", "positive", "other_id", "score"])
 
     last, ids, limits, heaps = None, None, None, []
-    for batch in batches:
-        for pair in batch.to_pylist():
-            if pair["anchors"]["ids"] != last:  # the same anchors meet all candidates of a group in a row
-                if heaps:
-                    yield heaps_of(ids, heaps)
-                last = pair["anchors"]["ids"]
-                ids, labels, matrix, limits = _unpack(pair["anchors"])
-                heaps = [Heaps(len(ids), k) for _ in range(limits.shape[1] if window else 1)]
-            other_ids, other_labels, others, _ = _unpack(pair["candidates"])
-            scores = _scores(matrix, others)
-            same = labels[:, None] == other_labels
-            if window is None:
-                heaps[0].merge(np.where(same & (ids[:, None] != other_ids), scores, NONE), other_ids)
-                continue
-            for p, heap in enumerate(heaps):
-                positive = limits[:, p, None]
-                inside = (window[0] * positive <= 100 * scores) & (100 * scores <= window[1] * positive)
-                heap.merge(np.where(inside & ~same & (positive > NONE), scores, NONE), other_ids)
+    for pair in pairs:
+        if pair["queries"]["ids"] != last:  # the same anchors meet all candidates of a group in a row
+            if heaps:
+                yield heaps_of(ids, heaps)
+            last = pair["queries"]["ids"]
+            ids, labels, matrix, limits = unpack(pair["queries"])
+            heaps = [Heaps(len(ids), k) for _ in range(limits.shape[1] if window else 1)]
+        other_ids, other_labels, others, _ = unpack(pair["candidates"])
+        scores = _scores(matrix, others)
+        same = labels[:, None] == other_labels
+        if window is None:
+            heaps[0].merge(np.where(same & (ids[:, None] != other_ids), scores, NONE), other_ids)
+            continue
+        for p, heap in enumerate(heaps):
+            positive = limits[:, p, None]
+            inside = (window[0] * positive <= 100 * scores) & (100 * scores <= window[1] * positive)
+            heap.merge(np.where(inside & ~same & (positive > NONE), scores, NONE), other_ids)
     if heaps:
         yield heaps_of(ids, heaps)
 
@@ -179,31 +106,20 @@ def hard_negatives(vectors: DataFrame, anchors: DataFrame, id_col: str = "vec_id
     a positive or negative, and an empty table, give no rows. Labels may be of any type that can be
     hashed; other columns are ignored.
     """
-    def usable(df: DataFrame) -> DataFrame:
-        vector = F.col(vector_col).cast("array<double>")
-        bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        whole = ("tinyint", "smallint", "int", "bigint")
-        label = F.col(label_col) if dict(df.dtypes)[label_col] in whole else F.xxhash64(label_col)
-        return df.where(F.col(label_col).isNotNull()).select(
-            F.col(id_col).cast("bigint").alias("id"), label.cast("bigint").alias("label"), vector.alias("vector")).where(
-            F.col("id").isNotNull() & vector.isNotNull() & ~bad)
-
-    def tiles(df: DataFrame, size: int, name: str) -> DataFrame:
-        return df.mapInArrow(lambda b: _pack(b, scale, size), TILE).select(F.struct("*").alias(name))
-
-    candidates = usable(vectors)
-    groups = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-candidates.count() // GROUP_CANDIDATES))
-    placed = tiles(candidates, TILE_CANDIDATES, "candidates").withColumn(
-        "group", F.pmod(F.xxhash64("candidates.ids"), F.lit(groups)).cast("int"))
+    def labelled(df: DataFrame) -> DataFrame:
+        whole = dict(df.dtypes)[label_col] in ("tinyint", "smallint", "int", "bigint")
+        return usable_vectors(df.where(F.col(label_col).isNotNull()), id_col, vector_col,
+                              F.col(label_col) if whole else F.xxhash64(label_col))
+
+    placed = placed_tiles(labelled(vectors), scale)
 
     def search(asked: DataFrame, k: int, window: tuple[int, int] | None) -> DataFrame:
-        copied = tiles(asked, TILE_ANCHORS, "anchors").withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
-        found = copied.join(placed.hint("merge"), "group").select("anchors", "candidates").mapInArrow(
-            lambda b: _search(b, k, window), "anchor_id bigint, positive int, other_id bigint, score bigint")
+        found = meet(asked, placed, scale, lambda pairs: _search(pairs, k, window),
+                     "anchor_id bigint, positive int, other_id bigint, score bigint")
         best = Window.partitionBy("anchor_id", "positive").orderBy(F.desc("score"), "other_id")
         return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
 
-    asked = usable(anchors).dropDuplicates(["id"])
+    asked = labelled(anchors).dropDuplicates(["id"])
     near = save_table(search(asked, positives, None).select(
         "anchor_id", (F.col("rank") - 1).alias("positive"), F.col("other_id").alias("positive_id"),
         F.col("score").alias("positive_score")), "positives")

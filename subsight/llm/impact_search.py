@@ -1,11 +1,12 @@
 """Exact top-k inner-product search over an impact-ordered index, a score at a time.
 
-Vector components are quantised to whole numbers and stored as posting segments: segment
-(component, b) lists the vectors whose shifted component has bit b set, each with impact 2**b.
-A search takes segments by descending impact, for a block of queries and a block of vectors at
-once. After each level, what the lower levels can still add is bounded, so a vector whose upper
-bound is below a query's k-th best lower bound is out for good. Searching a block stops early only
-on that proof, and the vectors left are scored exactly.
+Vector components are quantised to whole numbers. Posting list (component, b) of a tile of vectors
+names those whose component, counted from the tile's lowest, has bit b set; each posting is worth
+2**b times the query's component. A search reads the lists of all components by descending b. After
+each level, what the lower lists can still add is bounded, so a vector whose upper bound is below a
+query's k-th best lower bound is out for good, and its postings are read no more. Queries that lie
+together are searched together, as they rule out the same vectors. A search stops early only on
+that proof, and the vectors left are scored exactly.
 """
 
 from __future__ import annotations
@@ -14,89 +15,95 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.llm.corpus import read_table
+from subsight.llm.vector_tiles import NONE, Heaps, meet, placed_tiles, unpack, usable_vectors
 
-BLOCK_VECTORS = 4096
-BLOCK_QUERIES = 1024
-# Vector blocks are dealt into this many groups, each of which meets every block of queries.
-GROUPS = 32
-# Exact scoring replaces further segments once this many vectors per wanted result are left.
+# Queries searched together, and the directions by which they are put in order.
+TOGETHER, DIRECTIONS = 32, 12
+# Exact scoring replaces further lists once this many vectors per wanted result are left.
 FEW = 8
 
 
-def _matrix(vectors: pa.Array, scale: int) -> np.ndarray:
-    """Whole-number components; a shorter vector is filled up with zeros."""
-    lengths = np.diff(vectors.offsets.to_numpy())
-    values = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale)
-    out = np.zeros((len(lengths), int(lengths.max(initial=0))), np.int64)
-    out[np.arange(out.shape[1]) < lengths[:, None]] = values
-    return out
+class Postings:
+    """Posting lists of a tile of vectors, as one bitmap of vectors per component and bit."""
 
+    def __init__(self, vectors: np.ndarray):
+        self.low = vectors.min(axis=0, initial=0)
+        shifted = vectors - self.low
+        self.bits = int(shifted.max(initial=0)).bit_length()
+        self.lists = [np.packbits((shifted >> b) & 1 > 0, axis=0) for b in range(self.bits)]
+        self.read = 0
 
-def _blocks(batches: Iterator[pa.RecordBatch], scale: int, size: int | None) -> Iterator[pa.RecordBatch]:
-    """Pack vectors into rows of up to ``size`` vectors (all of a partition if None)."""
-    part = TaskContext.get().partitionId()
-    rows = pa.Table.from_batches(batches, pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64()))]))
-    for start in range(0, len(rows), size or max(1, len(rows))):
-        block = rows.slice(start, size).combine_chunks()
-        matrix = _matrix(block["vector"].chunk(0), scale)
-        yield pa.RecordBatch.from_pydict({
-            "part": pa.array([part], pa.int32()), "n": pa.array([len(matrix)], pa.int32()),
-            "ids": [block["id"].to_numpy().tobytes()], "matrix": [matrix.tobytes()]})
+    def level(self, bit: int, vectors: np.ndarray) -> np.ndarray:
+        """Which of these vectors the lists of one bit name, by component."""
+        named = (self.lists[bit][vectors >> 3] >> (7 - (vectors & 7))[:, None].astype(np.uint8)) & 1
+        self.read += int(named.sum())
+        return named.astype(np.float64)
 
 
-def _unpack(row: dict, side: str) -> tuple[np.ndarray, np.ndarray]:
-    ids = np.frombuffer(row[f"{side}_ids"], np.int64)
-    return ids, np.frombuffer(row[f"{side}_matrix"], np.int64).reshape(len(ids), -1)
+def near_order(queries: np.ndarray) -> np.ndarray:
+    """An order of the queries in which those that point the same way lie together."""
+    directions = np.random.default_rng(0).normal(size=(queries.shape[1], DIRECTIONS))
+    sides = queries @ directions > 0
+    return np.argsort(sides @ (1 << np.arange(DIRECTIONS)), kind="stable")
 
 
-def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray,
-                 vector_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(query's row, ids, scores) of its ``k`` best vectors of the block or more, ties included."""
-    width = min(queries.shape[1], vectors.shape[1])
-    queries, vectors = queries[:, :width], vectors[:, :width]
-    low = vectors.min(axis=0, initial=0)
-    shifted = vectors - low
-    # Only float sums below 2**53 are exact; components beyond that go straight to exact scoring.
-    bits = int(shifted.max(initial=0)).bit_length()
+def search_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, vector_ids: np.ndarray, k: int,
+                postings: Postings) -> Iterator[tuple[int, np.ndarray]]:
+    """(query's row, rows of the vectors that may be among its ``k`` best of the tile)."""
     gain, loss = np.maximum(queries, 0).sum(axis=1), np.minimum(queries, 0).sum(axis=1)
-    known = np.repeat((queries @ low).astype(np.float64)[:, None], len(vectors), axis=1)
-    known[query_ids[:, None] == vector_ids] = -np.inf
-    open_rows = np.arange(len(queries))
-    exact = bits + int(np.abs(queries).max(initial=0)).bit_length() + width.bit_length() <= 52
-    for bit in range(bits - 1, -1, -1):
-        if not exact or len(vectors) <= FEW * k or not len(open_rows):
-            break
-        segments = ((shifted >> bit) & 1).astype(np.float64)
-        known[open_rows] += np.ldexp(queries[open_rows].astype(np.float64), bit) @ segments.T
-        rest = float((1 << bit) - 1)
-        floor = -np.partition(-known[open_rows], k - 1, axis=1)[:, k - 1] + rest * loss[open_rows]
-        possible = known[open_rows] + (rest * gain[open_rows])[:, None] >= floor[:, None]
-        settled = (possible.sum(axis=1) <= FEW * k) | (bit == 0)
-        for i in np.flatnonzero(settled):
-            left = np.flatnonzero(possible[i])
-            yield int(open_rows[i]), vector_ids[left], vectors[left] @ queries[open_rows[i]]
-        open_rows = open_rows[~settled]
-    for q in open_rows:
-        others = np.flatnonzero(vector_ids != query_ids[q])
-        yield int(q), vector_ids[others], vectors[others] @ queries[q]
-
-
-def _search(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for row in batch.to_pylist():
-            (query_ids, queries), (ids, vectors) = _unpack(row, "q"), _unpack(row, "v")
-            found = []
-            for q, near, scores in search_block(queries, query_ids, vectors, ids, k):
-                best = np.lexsort((near, -scores))[:k]
-                found.append((np.full(len(best), query_ids[q]), near[best], scores[best]))
-            if found:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", "vec_id", "score"])
+    # Only float sums below 2**53 are exact; components beyond that go straight to exact scoring.
+    exact = postings.bits + int(np.abs(queries).max(initial=0)).bit_length() + queries.shape[1].bit_length() <= 52
+    order = near_order(queries)
+    for start in range(0, len(order), TOGETHER):
+        own, left = order[start:start + TOGETHER], np.arange(len(vectors))
+        known = np.repeat((queries[own] @ postings.low).astype(np.float64)[:, None], len(left), axis=1)
+        known[query_ids[own][:, None] == vector_ids] = -np.inf
+        for bit in range(postings.bits - 1, -1, -1):
+            if not exact or len(left) <= FEW * k or not len(own):
+                break
+            known += np.ldexp(queries[own].astype(np.float64), bit) @ postings.level(bit, left).T
+            rest = float((1 << bit) - 1)
+            floor = -np.partition(-known, k - 1, axis=1)[:, k - 1] + rest * loss[own]
+            possible = known + (rest * gain[own])[:, None] >= floor[:, None]
+            settled = (possible.sum(axis=1) <= FEW * k) | (bit == 0)
+            yield from ((int(own[i]), left[possible[i]]) for i in np.flatnonzero(settled))
+            own, possible, known = own[~settled], possible[~settled], known[~settled]
+            still = possible.any(axis=0)
+            left, known = left[still], known[:, still]
+        yield from ((int(q), left) for q in own)
+
+
+def _search(pairs: Iterator[dict], k: int) -> Iterator[pa.RecordBatch]:
+    """Heaps of each query over the candidates of this task."""
+    def found(ids: np.ndarray, heaps: Heaps) -> pa.RecordBatch:
+        row, col = np.nonzero(heaps.scores > NONE)
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids[row], heaps.ids[row, col], heaps.scores[row, col])],
+                                          names=["query_id", "vec_id", "score"])
+
+    last, ids, heaps = None, None, None
+    for pair in pairs:
+        if pair["queries"]["ids"] != last:
+            if heaps:
+                yield found(ids, heaps)
+            last = pair["queries"]["ids"]
+            ids, _, queries, _ = unpack(pair["queries"])
+            heaps = Heaps(len(ids), k)
+        vector_ids, _, vectors, _ = unpack(pair["candidates"])
+        width = min(queries.shape[1], vectors.shape[1])
+        asked, vectors = queries[:, :width], vectors[:, :width]
+        scores, best = np.full((len(ids), k), NONE), np.zeros((len(ids), k), np.int64)
+        for q, rows in search_tile(asked, ids, vectors, vector_ids, k, Postings(vectors)):
+            rows = rows[vector_ids[rows] != ids[q]]
+            exact = vectors[rows] @ asked[q]
+            top = np.lexsort((vector_ids[rows], -exact))[:k]
+            scores[q, :len(top)], best[q, :len(top)] = exact[top], vector_ids[rows][top]
+        heaps.merge(scores, best)
+    if heaps:
+        yield found(ids, heaps)
 
 
 def top_k(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 5,
@@ -107,24 +114,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, id_col: str, vector_col: str,
     components takes no part. A query never meets rows with its own id, ties go to the smaller id,
     and queries that repeat an id count once. With fewer than ``k`` other vectors all are returned.
     """
-    def usable(df):
-        vector = F.col(vector_col).cast("array<double>")
-        bad = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-        return df.select(F.col(id_col).cast("bigint").alias("id"), vector.alias("vector")).where(
-            F.col("id").isNotNull() & vector.isNotNull() & ~bad)
-
-    schema = "part int, n int, ids binary, matrix binary"
-    asked = usable(queries).dropDuplicates(["id"])
-    n = max(1, -(-asked.count() // BLOCK_QUERIES))
-    query_blocks = asked.repartition(n).mapInArrow(lambda b: _blocks(b, scale, None), schema).select(
-        F.col("part").alias("query_block"), F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1))).alias("group"),
-        F.col("ids").alias("q_ids"), F.col("matrix").alias("q_matrix"))
-    vector_blocks = usable(vectors).mapInArrow(lambda b: _blocks(b, scale, BLOCK_VECTORS), schema).select(
-        F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("query_block"),
-        F.pmod(F.xxhash64("ids"), F.lit(GROUPS)).cast("int").alias("group"),
-        F.col("ids").alias("v_ids"), F.col("matrix").alias("v_matrix"))
-    found = vector_blocks.join(query_blocks, ["query_block", "group"]).mapInArrow(
-        lambda b: _search(b, k), "query_id bigint, vec_id bigint, score bigint")
+    asked = usable_vectors(queries, id_col, vector_col).dropDuplicates(["id"])
+    found = meet(asked, placed_tiles(usable_vectors(vectors, id_col, vector_col), scale), scale, lambda pairs: _search(pairs, k),
+                 "query_id bigint, vec_id bigint, score bigint")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from subsight.llm import hard_negatives as hn
+from subsight.llm import vector_tiles
 
 
 @pytest.mark.parametrize("shape", [(1, 1, 1), (33, 40, 65), (70, 64, 129), (200, 131, 90), (0, 64, 64), (64, 0, 64)])
@@ -20,14 +21,14 @@ def test_strassen_is_exact(shape, size):
 def test_heaps_merge_to_the_best_of_all():
     rng = np.random.default_rng(3)
     scores, ids = rng.integers(0, 12, (30, 500)), rng.permutation(500)
-    scores[rng.random(scores.shape) < 0.3] = hn.NONE
-    scores[4] = hn.NONE
-    heaps = hn.Heaps(30, 7)
+    scores[rng.random(scores.shape) < 0.3] = vector_tiles.NONE
+    scores[4] = vector_tiles.NONE
+    heaps = vector_tiles.Heaps(30, 7)
     for start, end in [(0, 3), (3, 3), (3, 300), (300, 500)]:
         heaps.merge(scores[:, start:end], ids[start:end])
     for r in range(30):
-        want = sorted((-s, i) for s, i in zip(scores[r].tolist(), ids.tolist()) if s != hn.NONE)[:7]
-        got = [(-s, i) for s, i in zip(heaps.scores[r].tolist(), heaps.ids[r].tolist()) if s != hn.NONE]
+        want = sorted((-s, i) for s, i in zip(scores[r].tolist(), ids.tolist()) if s != vector_tiles.NONE)[:7]
+        got = [(-s, i) for s, i in zip(heaps.scores[r].tolist(), heaps.ids[r].tolist()) if s != vector_tiles.NONE]
         assert got == want
 
 
@@ -46,8 +47,8 @@ def _brute(rows, anchors, positives=5, negatives=10):
 
 @pytest.mark.parametrize("kind", ["long", "string"])
 def test_matches_brute_force(spark, monkeypatch, kind):
-    monkeypatch.setattr(hn, "TILE_CANDIDATES", 64)
-    monkeypatch.setattr(hn, "TILE_ANCHORS", 8)
+    monkeypatch.setattr(vector_tiles, "TILE_CANDIDATES", 64)
+    monkeypatch.setattr(vector_tiles, "TILE_QUERIES", 8)
     rng = np.random.default_rng(5)
     centres, rows = rng.normal(size=(5, 40)), []
     for i in range(700):

@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from subsight.llm.impact_search import top_k
+from subsight.llm.impact_search import Postings, search_tile, top_k
 
 
 def _brute(rows, queries, k, scale=256):
@@ -39,3 +39,19 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in top_k(df, df.where("vec_id = 0"), "vec_id", "embedding").collect()] == [
         (0, 1, 1, 256 * 512)]
     assert top_k(df.limit(0), df.limit(0), "vec_id", "embedding").count() == 0
+
+
+def test_ruled_out_vectors_are_read_no_more():
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 48))
+    vectors = np.floor(256 * (centres[np.arange(4000) % 40] + 0.2 * rng.normal(size=(4000, 48))) / 7).astype(np.int64)
+    postings = Postings(vectors)
+    every_posting = sum(int(np.unpackbits(x, axis=0).sum()) for x in postings.lists)
+    queries = np.arange(0, 4000, 20)
+    scores = vectors[queries] @ vectors.T
+    for q, rows in search_tile(vectors[queries], queries, vectors, np.arange(4000), 5, postings):
+        scores[q, queries[q]] = -2**60
+        best = np.lexsort((np.arange(4000), -scores[q]))[:5]
+        assert set(best) <= set(rows)
+    searches = -(-len(queries) // 32)
+    assert postings.read < 0.6 * searches * every_posting
