@@ -265,14 +265,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     groups = connected_components(cells.join(shared, ["band", "value"]).select("a", F.col("first_id").alias("b")))
 
     copies = classes.select(F.col("first_id").alias("id"), "copies")
-    regions = split_regions(rows, groups.join(copies.hint("merge"), "id"), n, percent)
+    groups = groups.join(copies.hint("merge"), "id")
+    # The texts in groups, a small part of the corpus, are taken out of it once. Which table is the
+    # smaller one depends on the corpus, so they are shuffled, not broadcast, at any size.
+    texts = save_table(rows.hint("merge").join(groups.select("id"), "id").groupBy("id").agg(F.min("text").alias("text")), "grouped_texts")
+    regions = split_regions(texts, groups, n, percent)
     blocks = F.ceil(F.col("docs") / BLOCK_DOCS).cast("int")
     placed = regions.select("id", "region", "copies", "copied", blocks.alias("blocks"), F.pmod(F.xxhash64("id"), blocks).cast("int").alias("block"))
     # A block meets every block of its region, itself included, in a task of their own.
     met = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    # The table of blocks grows with the corpus, so it is shuffled, not broadcast, at any size.
     carried = ["id", "text", "region", "copies", "copied", "block"]
-    meetings = rows.hint("merge").join(save_table(placed, "blocks"), "id").select(*carried, met).select(
+    meetings = texts.hint("merge").join(save_table(placed, "blocks"), "id").select(*carried, met).select(
         *carried, F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     links = save_table(meetings.groupBy("region", "low", "high").applyInArrow(
         lambda t: _join_blocks(t, n, percent), "a bigint, b bigint, partners bigint"), "links")
