@@ -27,10 +27,10 @@ from subsight.session import save_table
 DOMAINS = ("clean", "low_quality", "toxic")
 TARGETS = {"clean": 0.97, "low_quality": 0.03, "toxic": 0.0}
 SAMPLE = 10000
-FEATURES = 1 << 16
+FEATURES = 1 << 15
 # The fit ends when no error exceeds the tolerance, a share of all tokens wanted, or the best of the
 # last PATIENCE steps is hardly better than the best before them. An error that is left is logged.
-MOST_STEPS, TOLERANCE, PATIENCE = 200, 1e-3, 10
+MOST_STEPS, TOLERANCE, PATIENCE = 60, 1e-3, 10
 
 
 def domain_of(labels: DataFrame) -> DataFrame:
@@ -121,7 +121,7 @@ def fit_steps(documents: DataFrame, targets: dict[str, float], room: float = 1.0
     while scale and len(steps) < MOST_STEPS:
         errors = [r - w for r, w in zip(totals(rate(F.col("chances"), steps, most)), wanted)]
         worst.append(max(map(abs, errors)) / scale)
-        if worst[-1] <= TOLERANCE or len(worst) > PATIENCE and min(worst[-PATIENCE:]) > 0.98 * min(worst[:-PATIENCE]):
+        if worst[-1] <= TOLERANCE or len(worst) > PATIENCE and min(worst[-PATIENCE:]) > 0.95 * min(worst[:-PATIENCE]):
             break
         steps.append([e / n if n else 0.0 for e, n in zip(errors, now)])
     if worst and worst[-1] > TOLERANCE:
