@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import churn_label
+from subsight.operators.records import join_subscribers
 
 
 def centroids(vectors: DataFrame, names: list, clusters: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def centroids(vectors: DataFrame, names: list, clusters: DataFrame) -> DataFrame
     is aggregated and turned into long form afterwards, instead of aggregating the long matrix
     that has one row per subscriber and feature.
     """
-    joined = vectors.select("subid", "features").join(clusters.select("subid", "cluster"), "subid", "inner")
+    joined = join_subscribers(vectors.select("subid", "features"), clusters.select("subid", "cluster"))
     sums = joined.groupBy("cluster").agg(F.count(F.lit(1)).alias("size"), Summarizer.sum(F.col("features")).alias("sums"))
     named = vectors.sparkSession.createDataFrame(list(enumerate(names)), "pos int, feature string")
     return sums.select(F.col("cluster").cast("int").alias("cluster"), "size", F.posexplode(vector_to_array("sums"))).join(
@@ -46,9 +47,9 @@ def distinguishing_features(centroids_long: DataFrame, clusters=(0, 1, 2),
 
 def segment_summary(base: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per cluster: size, churn rate, mean lifetime app opens and duration, paid share."""
-    joined = base.select("subid", "appopen_count", "duration", "paid_TF",
-                         churn_label().alias("label")).join(
-        clusters.select("subid", "cluster"), "subid", "inner")
+    joined = join_subscribers(
+        base.select("subid", "appopen_count", "duration", "paid_TF", churn_label().alias("label")),
+        clusters.select("subid", "cluster"))
     return joined.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("subscribers"),
         F.avg("label").alias("churn_rate"),

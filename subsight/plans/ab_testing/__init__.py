@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import experiments as ex
-from subsight.operators.records import first_service_record
+from subsight.operators.records import first_service_record, join_subscribers
 from subsight.functions.columns import revenue_category
 from subsight.plans.bases import load_experiment_base
 from subsight.sources import tables
@@ -62,7 +62,7 @@ def conversion_by_plan_channel(spark: SparkSession, base_dir: str) -> DataFrame:
         "subid", "plan_type", "attribution_technical", "revenue_net")
     first = first_service_record(tables.service_records(spark, base_dir)).select(
         "subid", "num_trial_days", "trial_completed_TF")
-    joined = subs.join(first, "subid", "inner").withColumn(
+    joined = join_subscribers(subs, first).withColumn(
         "revenue_cat", revenue_category("revenue_net"))
     return ex.conversion_by_plan_channel(joined)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from subsight.functions.columns import churn_label, revenue_category
 from subsight.models.classifiers import persisted, positive_probability
 from subsight.operators.features import FeatureSpec
-from subsight.operators.records import first_service_record
+from subsight.operators.records import first_service_record, join_subscribers
 from subsight.session import save_table
 from subsight.sources import tables
 from subsight.sources.schemas import MEASURE_PREFIX, MEASURES
@@ -33,9 +33,9 @@ def trial_end_features(subscribers: DataFrame, engagement: DataFrame, service_re
         F.count(F.lit(1)).alias("duration"), F.max("date").alias("last_date"),
         *[F.sum(m).alias(f"{MEASURE_PREFIX[m]}_count") for m in MEASURES])
     outcome = first_service_record(service_records).select("subid", "trial_completed_TF")
-    labelled = trials.withColumn("revenue_cat", revenue_category("revenue_net")).join(outcome, "subid")
+    labelled = join_subscribers(trials.withColumn("revenue_cat", revenue_category("revenue_net")), outcome)
     counts = ["duration", "last_date", *[f"{MEASURE_PREFIX[m]}_count" for m in MEASURES]]
-    return labelled.join(usage, "subid", "left").select(
+    return join_subscribers(labelled, usage, "left").select(
         *KNOWN_AT_SIGN_UP, *[c if c == "last_date" else F.coalesce(c, F.lit(0)).alias(c) for c in counts],
         churn_label().alias("label"))
 

@@ -2,9 +2,11 @@
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import assert_matches
 from subsight.operators import engagement as eng
+from subsight.operators import segments as seg
 from subsight.plans import bases, load_sql
 from subsight.plans import reports as rp
 
@@ -114,3 +116,11 @@ def test_approx_quantiles_within_rank_error(spark, odd_dir):
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks, "value must occur in the group"
             assert min(abs(k - target) for k in ranks) <= max(0.01 * n, 0)
+
+
+def test_subscribers_never_pass_through_the_driver(spark, small_dir):
+    base = bases.load_modelling_base(spark, small_dir)
+    clusters = base.select("subid", F.lit(0).alias("cluster"))
+    for out in (base.select("subid"), seg.segment_summary(base, clusters)):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
