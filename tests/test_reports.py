@@ -124,3 +124,8 @@ def test_subscribers_never_pass_through_the_driver(spark, small_dir):
     for out in (base.select("subid"), seg.segment_summary(base, clusters)):
         plan = out._jdf.queryExecution().executedPlan().toString()
         assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_window_stats_keep_totals_in_memory_not_rows(spark, small_dir):
+    plan = rp.engagement_window_stats(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort " not in plan and "Broadcast" not in plan
