@@ -14,16 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subsight.operators import engagement as eng
-from subsight.operators.records import current_status, latest_by, status_rank
+from subsight.operators.records import current_status, latest_by, spread, status_rank
 from subsight.session import fresh_dir
 from subsight.sources import tables
 from subsight.sources.partials import PartialTable
 
 
 def upsert_profile(batches: DataFrame, table_path: str, upto: str | None = None) -> DataFrame:
-    """Merge engagement batches (rows with a ``batch`` id) into the profile table; return it."""
+    """Merge engagement batches (rows with a ``batch`` id) into the profile table; return it.
+
+    Most subscribers have one row a day, so grouping a batch hardly shrinks it. Rows are spread
+    first, which bounds what a task holds, and lie together by subscriber when the table is merged.
+    """
     table = PartialTable(batches.sparkSession, table_path, eng.merge_partials)
-    table.add(eng.profile_partials(batches, more_keys=("batch",)))
+    table.add(eng.profile_partials(spread(batches, "subid", "batch"), more_keys=("batch",)))
     return eng.profile_from_partials(table.rows(upto))
 
 

@@ -40,9 +40,12 @@ class PartialTable:
             return 0, [], None
         return versions.orderBy(F.desc("version")).first() or (0, [], None)
 
-    def _write(self, rows: DataFrame, applied: DataFrame) -> str:
+    def _write(self, rows: DataFrame, applied: DataFrame | None = None) -> str:
+        """Write rows and the batches they came with, by default those named in the rows."""
         run = f"{self.path}/runs/{uuid.uuid4().hex}"
         rows.write.parquet(f"{run}/rows")
+        if applied is None:
+            applied = self.spark.read.schema(rows.schema).parquet(f"{run}/rows").select("batch").distinct()
         applied.write.parquet(f"{run}/batches")
         return run
 
@@ -57,7 +60,7 @@ class PartialTable:
         if runs:
             applied = self.spark.read.schema("batch string").parquet(*[f"{r}/batches" for r in runs])
             partials = partials.join(applied, "batch", "left_anti")
-        run = self._write(partials, partials.select("batch").distinct())
+        run = self._write(partials)
         runs = [*runs, run]
         self._publish(number + 1, runs, folded)
         if len(runs) > self.most_runs:

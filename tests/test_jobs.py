@@ -146,3 +146,10 @@ def test_late_older_period_does_not_replace(spark, scratch):
     out = {r.subid: r.row_seq for r in upserts.upsert_status(df, f"{scratch}/t").collect()}
     assert out == {1: 10, 2: 4}
     assert upserts.upsert_status(df, f"{scratch}/t", upto="0004").collect()[0].row_seq == 4
+
+
+def test_profile_table_holds_ranges_of_subscribers(spark, small_dir, scratch):
+    upserts.upsert_profile(_delivered(spark, small_dir), f"{scratch}/t")
+    files = spark.read.parquet(f"{scratch}/t/runs/*/rows").groupBy(F.input_file_name()).agg(
+        F.min("subid").alias("low"), F.max("subid").alias("high")).orderBy("low", "high").collect()
+    assert len(files) > 1 and all(a.high <= b.low for a, b in zip(files, files[1:]))
