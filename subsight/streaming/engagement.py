@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subsight.functions.columns import month_name
+from subsight.operators.records import spread
 from subsight.sources.schemas import ENGAGEMENT, MEASURE_PREFIX, MEASURES
 
 SESSION_GAP_DAYS = 3
@@ -64,14 +65,18 @@ def profile_view(state: DataFrame) -> DataFrame:
 
 
 def subscriber_days(spark: SparkSession, feed_dir: str, out_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """(subid, date, rows, active) per subscriber and day, maintained from the feed."""
+    """(subid, date, rows, active) per subscriber and day, maintained from the feed.
+
+    Nearly every row is a day of its own, so the merge is spread over tasks of a bounded size.
+    """
     active = F.coalesce(F.col("app_opens") != 0, F.lit(False)).cast("int")
 
     def reduce(batch: DataFrame) -> DataFrame:
         return batch.groupBy("subid", "date").agg(
             F.count(F.lit(1)).alias("rows"), F.max(active).alias("active"))
 
-    return reduce_feed(spark, feed_dir, out_dir, reduce, files_per_trigger).groupBy("subid", "date").agg(
+    parts = reduce_feed(spark, feed_dir, out_dir, reduce, files_per_trigger)
+    return spread(parts, "subid", "date").groupBy("subid", "date").agg(
         F.sum("rows").alias("rows"), F.max("active").alias("active"))
 
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_matches
+from subsight.operators.records import spread
 from subsight.plans import load_sql
 from subsight.sources import tables
 from subsight.streaming import engagement as st
@@ -72,3 +73,15 @@ def test_restart_counts_nothing_twice(spark, small_dir, tmp_path):
     assert_matches(out, load_sql(PKG, "lifetime_profile"), small_dir)
     days = st.subscriber_days(spark, f"{root}/feed", f"{root}/days", 50)
     assert_matches(st.daily_active(days), load_sql(PKG, "daily_active"), small_dir)
+
+
+def test_tasks_that_group_nearly_distinct_rows_stay_small(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("subid"), F.lit(1).alias("date"))
+    sizes = [r["count"] for r in spread(rows, "subid", "date", rows_per_task=1000).groupBy(
+        F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 3000
+
+
+def test_merge_of_subscriber_days_is_spread(spark, feed, scratch):
+    plan = st.subscriber_days(spark, feed[0], scratch, feed[1])._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
