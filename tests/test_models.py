@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subsight.models import classifiers as clf
 from subsight.models import clustering as km
+from subsight.models import elbow as elbow_search
 from subsight.models import logistic as lr
 from subsight.models.elbow import elbow
 from subsight.operators import offers as of
@@ -193,6 +194,33 @@ def test_elbow_of_few_points(spark):
     assert [cost for _, cost in elbow(df.limit(0), [1, 2]).values()] == [0, 0]
 
 
+def test_elbow_models_stay_in_place_on_all_rows(spark, monkeypatch):
+    # Far fewer groups and rows set apart than rows, as on a large table.
+    monkeypatch.setattr(elbow_search, "GROUPS", 60)
+    monkeypatch.setattr(elbow_search, "APART", 400)
+    x = np.random.default_rng(3).random((900, 2)) * 100
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "f array<double>").repartition(3).select(
+        array_to_vector("f").alias("features")).cache()
+    for k, (centres, cost) in elbow(df, range(1, 7), starts=2, rounds=1).items():
+        distances = ((x[:, None] - centres) ** 2).sum(2)
+        nearest = distances.argmin(1)
+        assert np.allclose(centres, [x[nearest == j].mean(0) for j in range(k)], rtol=1e-9)
+        assert cost == pytest.approx(distances.min(1).sum(), rel=1e-9)
+
+
+def test_elbow_needs_few_passes_where_centres_creep(spark):
+    x = np.random.default_rng(4).random((3000, 2))
+    df = spark.createDataFrame([(v.tolist(),) for v in x], "f array<double>").repartition(2).select(
+        array_to_vector("f").alias("features")).cache()
+    spark.sparkContext.setJobGroup("creeping centres", "k-means of evenly spread points")
+    try:
+        elbow(df, range(1, 9), starts=2, rounds=0)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("creeping centres"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs < 60
+
+
 def test_segment_names_follow_usage(spark):
     df = spark.createDataFrame([(1, 0, 5.0), (2, 1, 1.0), (3, 2, 9.0), (4, 2, 7.0)],
                                "subid long, cluster int, appopen_count double")
